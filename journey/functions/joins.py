@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a dimension only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is shipped to every executor; beyond it the join shuffles and AQE
+# handles skewed keys by splitting their partitions.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when the dimension holds at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The count is one cheap aggregate over an already key-reduced dimension, so the broadcast size
+    is proven rather than assumed.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
