@@ -18,6 +18,9 @@ from journey.functions.columns import count_if, ratio4, visitor_id
 from journey.functions.joins import bounded_broadcast
 from journey.operators.orders import route_by_product, window_days
 
+# Prices are averaged as exact decimals so that rounding half away from zero applies to the true mean.
+PRICE_DECIMAL = "decimal(22,6)"
+
 VIEW_COLS = ("cust_id", "operate_date", "product_id", "residence_time", "visitor_trace")
 
 
@@ -108,7 +111,7 @@ def daily_product_views(views: DataFrame) -> DataFrame:
     return views.groupBy("cust_id", "operate_date", "product_id").agg(
         F.count("visitor_trace").alias("n_pv"),
         F.sum("residence_time").alias("res_sum"),
-        F.sum("lowest_price").alias("price_sum"),
+        F.sum(F.col("lowest_price").cast(PRICE_DECIMAL)).alias("price_sum"),
         F.count("lowest_price").alias("price_n"),
         count_if(F.col("producttype_class_name") == C.VACATION).alias("n_vac"),
         count_if(F.col("producttype_class_name") == C.SINGLE_RESOURCE).alias("n_single"),
@@ -145,7 +148,7 @@ def window_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
         ratio4(F.sum("res_sum"), days).alias("browsing_time_daily_avg"),
         F.countDistinct("product_id").alias("browsing_products_cnt"),
         ratio4(F.countDistinct("product_id"), days).alias("browsing_products_cnt_daily_avg"),
-        F.round(F.try_divide(F.sum("price_sum"), F.sum("price_n")), 4).alias("lowest_price_avg"),
+        F.round(F.try_divide(F.sum("price_sum"), F.sum("price_n")), 4).cast("double").alias("lowest_price_avg"),
         F.sum("n_vac").alias("browsing_vac_prd_cnt"),
         F.sum("n_single").alias("browsing_single_prd_cnt"),
         F.countDistinct(F.when(F.col("coupon") == 1, F.col("operate_date"))).alias("collect_coupons_cnt"),

@@ -26,6 +26,19 @@ PAGE_VIEW_SCHEMA = T.StructType(
     ]
 )
 
+CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("cust_id", T.LongType()),
+        T.StructField("operate_time", T.TimestampType()),
+        T.StructField("operate_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("residence_time", T.LongType()),
+        T.StructField("visitor_trace", T.StringType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("dt", T.StringType()),
+    ]
+)
+
 MAX_RESIDENCE_SECONDS = 86_400
 
 
@@ -73,7 +86,7 @@ def ingest_page_views(
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     clean_views(raw).write.mode("overwrite").options(**writer_opts).partitionBy("dt").parquet(clean_path)
     quarantined_views(raw).write.mode("overwrite").options(**writer_opts).partitionBy("dt").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path)
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
     if days is not None:
         clean = clean.where(F.col("dt").isin(*days))
     return clean.select(

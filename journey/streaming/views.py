@@ -96,7 +96,10 @@ def run_daily_views(
     return read_daily_views(spark, out_dir)
 
 
+RESULT_SCHEMA = "cust_id bigint, views bigint, view_seconds bigint, products bigint, view_date date"
+
+
 def read_daily_views(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/daily_views").select(
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_dir.rstrip('/')}/daily_views").select(
         "cust_id", "view_date", "views", "view_seconds", "products"
     )
