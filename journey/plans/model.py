@@ -75,10 +75,9 @@ def holdout_split(frame: DataFrame, key: str = "order_id", seed: int = 42, share
         .limit(1)
         .first()
     )
-    edge = F.struct(F.lit(last["h"]).cast("bigint"), F.lit(last[key]))
-    in_test = (F.col("bucket") < cut_bucket) | (
-        (F.col("bucket") == cut_bucket) & (F.struct(F.col("h"), F.col(key)) <= edge)
-    )
+    h_edge, key_edge = F.lit(last["h"]).cast("bigint"), F.lit(last[key])
+    before_edge = (F.col("h") < h_edge) | ((F.col("h") == h_edge) & (F.col(key) <= key_edge))
+    in_test = (F.col("bucket") < cut_bucket) | ((F.col("bucket") == cut_bucket) & before_edge)
     return rows.select(key, in_test.alias("in_test"))
 
 
