@@ -84,12 +84,21 @@ def holdout_split(frame: DataFrame, key: str = "order_id", seed: int = 42, share
 class ModelRun:
     """Preparation, split, forest, storage and evaluation on the training month of ``run``."""
 
-    def __init__(self, run: TrainingRun, model_dir: str, seed: int = 42, trees: int = 100, max_depth: int = 30):
+    def __init__(
+        self,
+        run: TrainingRun,
+        model_dir: str,
+        seed: int = 42,
+        trees: int = 100,
+        max_depth: int = 30,
+        node_memory_mb: int = 2048,
+    ):
         self.run = run
         self.model_dir = model_dir.rstrip("/")
         self.seed = seed
         self.trees = trees
         self.max_depth = max_depth
+        self.node_memory_mb = node_memory_mb
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -130,7 +139,9 @@ class ModelRun:
 
     def train(self) -> PipelineModel:
         """Fit the forest on the training part, store it with its metadata, and return it reloaded."""
-        train = self.frame.where(~F.col("in_test"))
+        spark = self.frame.sparkSession
+        # Every tree level is one pass over the rows: spread them over all cores first.
+        train = self.frame.where(~F.col("in_test")).repartition(spark.sparkContext.defaultParallelism, "order_id")
         n_train = train.count()
         forest = RandomForestClassifier(
             labelCol="y",
@@ -141,6 +152,10 @@ class ModelRun:
             featureSubsetStrategy="sqrt",
             subsamplingRate=1.0,
             bootstrap=True,
+            # Deep trees: larger node groups per pass and cached node ids cut the passes per level.
+            maxMemoryInMB=self.node_memory_mb,
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=self.features, outputCol="features"), forest])
         model = pipeline.fit(train)
@@ -152,7 +167,6 @@ class ModelRun:
             "trees": self.trees,
             "prep": json.loads(self.stats.to_json()),
         }
-        spark = self.frame.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{self.model_dir}/meta"
         )
