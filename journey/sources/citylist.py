@@ -23,8 +23,8 @@ def parse_city_script(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, wholetext=True)
     body = F.regexp_extract(F.col("value"), r"(?s)^[^{]*(\{.*\})[^}]*$", 1)
     provinces = text.select(F.explode(F.from_json(body, NESTED)).alias("province", "cities"))
-    deeper = (F.size(F.col("cities")) == 1) & F.col("cities").getItem(F.col("province")).isNotNull()
-    cities = F.when(deeper, F.map_keys(F.from_json(F.col("cities").getItem(F.col("province")), INNER))).otherwise(
+    deeper = (F.size(F.col("cities")) == 1) & F.col("cities")[F.col("province")].isNotNull()
+    cities = F.when(deeper, F.map_keys(F.from_json(F.col("cities")[F.col("province")], INNER))).otherwise(
         F.map_keys(F.col("cities"))
     )
     return provinces.select("province", F.posexplode(cities).alias("position", "city")).select(
