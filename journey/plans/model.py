@@ -102,7 +102,7 @@ class ModelRun:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return materialise(model_rows(self.run))
+        return materialise(model_rows(self.run), "model_rows")
 
     @cached_property
     def stats(self) -> prep.PrepStats:
@@ -135,7 +135,7 @@ class ModelRun:
     def frame(self) -> DataFrame:
         """Standardised numeric features and dummies per model row, with the split flag."""
         split = holdout_split(self.rows, "order_id", self.seed)
-        return materialise(self.standardised.join(self.dummies(), "order_id").join(split, "order_id"))
+        return materialise(self.standardised.join(self.dummies(), "order_id").join(split, "order_id"), "model_frame")
 
     def train(self) -> PipelineModel:
         """Fit the forest on the training part, store it with its metadata, and return it reloaded."""

@@ -36,16 +36,16 @@ class ScoringRun:
         self.cfg = cfg
         self.reuse = reuse
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return materialise(df) if self.reuse else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, name) if self.reuse else df
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(cohort.active_cohort(self.src, self.cfg.active_date))
+        return self._keep(cohort.active_cohort(self.src, self.cfg.active_date), "active_cohort")
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self._keep(profile.scoring_profile(self.src, self.cohort))
+        return self._keep(profile.scoring_profile(self.src, self.cohort), "scoring_profile")
 
     def history(self) -> DataFrame:
         return cohort.pit_history(self.src, self.cohort, self.cfg)

@@ -1,8 +1,8 @@
 """The per-order training mart: order base, profile, history, browsing and contact metrics.
 
 ``TrainingRun`` builds each step once per run as a lazy DataFrame; steps that feed several later
-steps (the spine and the cohort) are materialised once with ``checkpoint`` in the shared folder, so
-later joins read a small written table instead of re-planning the whole lineage.
+steps (the spine and the cohort) are written once as parquet tables in the shared folder, so later
+joins read a small written table instead of re-planning the whole lineage.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.operators import browsing, communication, orders, profile
-from journey.session import shared_dir
+from journey.session import run_dir
 from journey.sources.tables import Sources
 
 MART_COLS = (
@@ -31,10 +31,17 @@ MART_COLS = (
 )
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused step by writing it to the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, name: str = "step") -> DataFrame:
+    """Cut the lineage of a reused step by writing it as a table in the shared folder.
+
+    A parquet write computes the step once (a reliable ``checkpoint`` of an uncached frame computes
+    it twice), survives the loss of executors, and lets readers prune columns and size joins from
+    the written files.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def decision_days(order_date, first_view, first_contact):
@@ -50,20 +57,20 @@ class TrainingRun:
         self.cfg = cfg
         self.reuse = reuse
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return materialise(df) if self.reuse else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, name) if self.reuse else df
 
     @cached_property
     def base(self) -> DataFrame:
-        return self._keep(orders.order_base(self.src, self.cfg))
+        return self._keep(orders.order_base(self.src, self.cfg), "order_base")
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(orders.cohort_ids(self.base))
+        return self._keep(orders.cohort_ids(self.base), "cohort_ids")
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self._keep(profile.customer_profile(self.src, self.cohort))
+        return self._keep(profile.customer_profile(self.src, self.cohort), "customer_profile")
 
     @cached_property
     def history(self) -> DataFrame:
