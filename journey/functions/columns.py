@@ -58,6 +58,18 @@ def ratio4(num: Column, den: Column) -> Column:
     return F.round(F.try_divide(num.cast("double"), den.cast("double")), 4)
 
 
+def exact_mean4(total: Column, n: Column) -> Column:
+    """Mean of non-negative decimals ``total / n`` rounded half up to 4 decimals, as a double.
+
+    Decimal division keeps only a limited number of digits, so rounding its result to 4 decimals
+    can round twice; an integral division ``(20000 * total + n) div (2 * n)`` rounds the exact
+    mean once. Null when ``n`` is 0 or null.
+    """
+    n_safe = F.when(n > 0, n)
+    scaled = (total * F.lit(20000) + n_safe).cast("decimal(38,6)")
+    return F.call_function("div", scaled, n_safe * 2).cast("double") / F.lit(10000.0)
+
+
 def code_lookup(c: Column, mapping: dict) -> Column:
     """Exact-match lookup in a small literal map; unmapped values give null."""
     pairs = []

@@ -68,6 +68,12 @@ def browse_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).browse
 
 
+def lookback_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, browsing metrics for 7-, 15- and 30-day look-backs, to choose the window length."""
+    run = _run(spark, folder)
+    return browsing.lookback_sensitivity(run.base, run.cohort, run.src, run.cfg)
+
+
 def call_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort customer and day, connected call-centre calls."""
     return _run(spark, folder).daily_calls()

@@ -8,13 +8,14 @@ hot customer-day, and the rows it produces are exactly the in-window activity.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.functions.columns import count_if, ratio4, visitor_id
+from journey.functions.columns import count_if, exact_mean4, ratio4, visitor_id
 from journey.functions.joins import bounded_broadcast
 from journey.operators.orders import route_by_product, window_days
 
@@ -148,7 +149,7 @@ def window_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
         ratio4(F.sum("res_sum"), days).alias("browsing_time_daily_avg"),
         F.countDistinct("product_id").alias("browsing_products_cnt"),
         ratio4(F.countDistinct("product_id"), days).alias("browsing_products_cnt_daily_avg"),
-        F.round(F.try_divide(F.sum("price_sum"), F.sum("price_n")), 4).cast("double").alias("lowest_price_avg"),
+        exact_mean4(F.sum("price_sum"), F.sum("price_n")).alias("lowest_price_avg"),
         F.sum("n_vac").alias("browsing_vac_prd_cnt"),
         F.sum("n_single").alias("browsing_single_prd_cnt"),
         F.countDistinct(F.when(F.col("coupon") == 1, F.col("operate_date"))).alias("collect_coupons_cnt"),
@@ -185,6 +186,39 @@ def browse_metrics(base: DataFrame, cohort: DataFrame, src, cfg: C.TrainingConfi
     return fill_metrics(spine, metrics, ["order_id"])
 
 
+def lookback_sensitivity(
+    base: DataFrame,
+    cohort: DataFrame,
+    src,
+    cfg: C.TrainingConfig = C.TrainingConfig(),
+    lengths: tuple[int, ...] = (7, 15, 30),
+) -> DataFrame:
+    """Per order and look-back length, browsing behaviour in that many days before the order date.
+
+    Used to choose the window the features look back on. One pass serves every length: each order
+    is expanded into the days of the widest window and joined once to the (customer, day, product)
+    rows; each joined row is then tagged with every length whose window holds it. An order thus
+    yields at most ``sum(lengths)`` rows per product viewed on a day, however long the history.
+    """
+    widest = max(lengths)
+    start = min(cfg.activity_start, cfg.order_start - dt.timedelta(days=widest))
+    wide = dataclasses.replace(cfg, activity_start=start)
+    daily = daily_product_views(enriched_cohort_views(src, cohort, wide))
+    spine = base.select("cust_id", "order_id", "order_date")
+    options = F.array(*[F.lit(n) for n in sorted(lengths)])
+    rows = (
+        window_days(spine, "order_date", -widest, -1, out="operate_date")
+        .join(daily, ["cust_id", "operate_date"])
+        .withColumn(
+            "lookback_days",
+            F.explode(F.filter(options, lambda n: F.datediff(F.col("order_date"), F.col("operate_date")) <= n)),
+        )
+    )
+    metrics = window_metrics(rows, ["order_id", "lookback_days"])
+    per_length = spine.withColumn("lookback_days", F.explode(options))
+    return fill_metrics(per_length, metrics, ["order_id", "lookback_days"])
+
+
 def scoring_browse(cohort: DataFrame, src, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:
     """Per active customer, browsing metrics over the fixed scoring window."""
     dt_from, dt_to = cfg.window_dt_range

@@ -239,3 +239,21 @@ def test_same_result_under_partitioning(spark, data_dir, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert rows == sorted(tuple(r) for r in training.browse_metrics(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_exact_mean_rounds_once(spark):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    from journey.functions.columns import exact_mean4
+
+    rows = [("1.000050", 2), ("0.333350", 1), ("114911.329000", 58), ("3.000000", 0), ("7.000001", 3), (None, 2)]
+    df = spark.createDataFrame(rows, "t string, n long").select(F.col("t").cast("decimal(32,6)").alias("t"), "n")
+    got = [r["m"] for r in df.select(exact_mean4(F.col("t"), F.col("n")).alias("m")).collect()]
+    for (t, n), m in zip(rows, got):
+        if t is None or n == 0:
+            assert m is None
+        else:
+            exact = Fraction(t) / n
+            assert m == float(int(exact * 10000 + Fraction(1, 2)) / Fraction(10000))
