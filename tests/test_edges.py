@@ -257,3 +257,21 @@ def test_exact_mean_rounds_once(spark):
         else:
             exact = Fraction(t) / n
             assert m == float(int(exact * 10000 + Fraction(1, 2)) / Fraction(10000))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_contact_window_equals_flagged_detail(spark, data_dir, folder):
+    """The day-expanded look-back join gives what filtering the all-pairs detail table gives."""
+    from journey.operators import communication as CM
+    from journey.plans.training import TrainingRun
+    from journey.sources.tables import Sources
+
+    run = TrainingRun(Sources(spark, f"{data_dir}/{folder}"), reuse=False)
+    detail = run.communication_detail().where(F.col("comm_flag") == 1).drop("comm_flag")
+    naive = CM.fill_contact(run.spine, CM.contact_metrics(detail, ["order_id"]), ["order_id"])
+    fast = run.contact
+    cols = fast.columns
+    a = sorted(tuple(r) for r in fast.select(*cols).collect())
+    b = sorted(tuple(r) for r in naive.select(*cols).collect())
+    assert len(a) == run.spine.count()
+    assert a == b
