@@ -50,7 +50,9 @@ def call_daily(
 ) -> DataFrame:
     """Per (customer, day): connected calls matched by phone, talk time, inbound and product calls.
 
-    ``phones`` holds (cust_id, tel_num) of the customers in scope.
+    ``phones`` holds (cust_id, tel_num) of the customers in scope. Calls are summed per (phone, day)
+    before they meet the phone-to-customer table, so a number shared by many customers multiplies
+    days, not calls; the per-customer totals are sums of those additive partials.
     """
     calls = phone_calls.where(F.col("dt").between(dt_from, dt_to) & (F.col("status") == C.CALL_CONNECTED)).select(
         phone_key(F.col("cust_tel_no")).alias("tel_num"),
@@ -59,11 +61,11 @@ def call_daily(
         "calldir",
         "order_id",
     )
-    matched = calls.join(phones.where(F.col("tel_num").isNotNull()).select("cust_id", "tel_num"), "tel_num")
     cls = F.col("producttype_class_name")
-    return (
-        matched.join(order_classes, "order_id", "left")
-        .groupBy("cust_id", day_col)
+    per_phone = (
+        calls.where(F.col("tel_num").isNotNull())
+        .join(order_classes, "order_id", "left")
+        .groupBy("tel_num", day_col)
         .agg(
             F.sum("status_time").alias("comm_duration"),
             F.count(F.lit(1)).alias("comm_num"),
@@ -72,6 +74,10 @@ def call_daily(
             count_if(cls == C.SINGLE_RESOURCE).alias("single_mention_num"),
         )
     )
+    matched = per_phone.join(phones.where(F.col("tel_num").isNotNull()).select("cust_id", "tel_num"), "tel_num")
+    return matched.groupBy("cust_id", day_col).agg(
+        *[F.sum(c).alias(c) for c in ("comm_duration", "comm_num", "active_comm_num", "vac_mention_num", "single_mention_num")]
+    )
 
 
 def robot_daily(robot_calls: DataFrame, ids: DataFrame, dt_from: str, dt_to: str, day_col: str = "call_date") -> DataFrame:
