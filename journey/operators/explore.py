@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.functions.columns import count_if, strip_ws
+from journey.functions.joins import bounded_broadcast
 
 
 
@@ -120,6 +121,7 @@ def bin_of(value, lo, w, nbins):
 
 def histogram(df: DataFrame, variables: tuple[str, ...], bins: int = 10) -> DataFrame:
     """Equal-width histograms, every bin listed, with edges and counts."""
+    # One row per variable: bounded by the call, not by the data.
     ranges = F.broadcast(bin_ranges(df, variables, bins))
     values = _long_values(df, variables).join(ranges, "variable")
     counts = values.groupBy("variable", bin_of(F.col("value"), F.col("lo"), F.col("w"), F.col("nbins")).alias("bin")).agg(
@@ -191,7 +193,7 @@ def region_rollup(base: DataFrame, profile_features: DataFrame, city_keys: DataF
     ).distinct()
     conv = base.where(F.col("executed_flag") == 1).select("cust_id", "order_id")
     cities = customer_city(profile_features, conv.select("cust_id").distinct())
-    mapped = conv.join(cities, "cust_id").join(F.broadcast(key_province(city_keys)), "city_key")
+    mapped = conv.join(cities, "cust_id").join(bounded_broadcast(key_province(city_keys)), "city_key")
     counts = mapped.groupBy("province").agg(
         F.countDistinct("cust_id").alias("customers"), F.countDistinct("order_id").alias("orders")
     )
@@ -207,7 +209,7 @@ def city_rollup(base: DataFrame, profile_features: DataFrame, city_keys: DataFra
     """Converted vacation orders and customers per (province, city)."""
     conv = base.where(F.col("executed_flag") == 1).select("cust_id", "order_id")
     cities = customer_city(profile_features, conv.select("cust_id").distinct())
-    mapped = conv.join(cities, "cust_id").join(F.broadcast(key_province(city_keys)), "city_key")
+    mapped = conv.join(cities, "cust_id").join(bounded_broadcast(key_province(city_keys)), "city_key")
     return (
         mapped.where(F.col("city").isNotNull())
         .groupBy("province", "city")
@@ -221,7 +223,7 @@ def province_canonical(city_keys: DataFrame) -> DataFrame:
         F.col("parent_province_name").alias("raw_name")
     ).distinct().withColumn("t", strip_ws(F.col("raw_name")))
     full = raw.select(F.col("t").alias("full")).where(F.col("full").rlike("[省市]$")).distinct()
-    full = F.broadcast(full)
+    full = bounded_broadcast(full)
     as_is = full.select(F.col("full").alias("t"), F.col("full").alias("c0"))
     plus_sheng = full.select(F.regexp_replace("full", "省$", "").alias("t"), F.col("full").alias("c1")).where(
         F.col("c1").endswith("省")
