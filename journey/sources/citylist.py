@@ -38,3 +38,33 @@ def canonical_provinces(lookup: DataFrame, names: DataFrame) -> DataFrame:
     return lookup.join(names, lookup["province"] == names["short"], "left").select(
         F.coalesce(names["full"], lookup["province"]).alias("province"), "city", "position"
     )
+
+
+# Separators of the lookup text file: province and cities, and city from city (a full-width comma).
+PROVINCE_SEP = "_"
+CITY_SEP = "，"
+
+
+def write_city_lookup(lookup: DataFrame, path: str) -> None:
+    """Write (province, city, position) rows as text, one line ``province_city1，city2…`` per province."""
+    lines = lookup.groupBy("province").agg(
+        F.array_sort(F.collect_list(F.struct("position", "city"))).alias("cities")
+    )
+    text = F.concat(F.col("province"), F.lit(PROVINCE_SEP), F.array_join(F.col("cities.city"), CITY_SEP))
+    lines.select(text.alias("value")).write.mode("overwrite").text(path)
+
+
+def read_city_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """(province, city, position) rows from a lookup text file written by ``write_city_lookup``."""
+    parts = F.split(F.col("value"), PROVINCE_SEP, 2)
+    lines = spark.read.text(path).where(F.col("value").contains(PROVINCE_SEP))
+    return lines.select(
+        parts.getItem(0).alias("province"), F.posexplode(F.split(parts.getItem(1), CITY_SEP)).alias("position", "city")
+    ).select("province", "city", "position")
+
+
+def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city") -> DataFrame:
+    """Attach the province of each row's city (trailing 市 ignored); rows whose city is not listed are dropped."""
+    names = lookup.select(F.regexp_replace("city", "市$", "").alias("_city"), "province").distinct()
+    keyed = cities.withColumn("_city", F.regexp_replace(F.col(city_col), "市$", ""))
+    return keyed.join(bounded_broadcast(names), "_city").drop("_city")
