@@ -179,11 +179,13 @@ def browse_metrics(base: DataFrame, cohort: DataFrame, src, cfg: C.TrainingConfi
     """Per order, browsing behaviour in the 15 days before its order date."""
     daily = daily_product_views(enriched_cohort_views(src, cohort, cfg))
     spine = base.select("cust_id", "order_id", "order_date")
-    rows = window_days(spine, "order_date", -cfg.lookback_days, -1, out="operate_date").join(
+    # Metrics depend on (customer, order date) only; a customer's orders of one day share them.
+    keys = spine.select("cust_id", "order_date").distinct()
+    rows = window_days(keys, "order_date", -cfg.lookback_days, -1, out="operate_date").join(
         daily, ["cust_id", "operate_date"]
     )
-    metrics = window_metrics(rows, ["order_id"])
-    return fill_metrics(spine, metrics, ["order_id"])
+    metrics = window_metrics(rows, ["cust_id", "order_date"])
+    return fill_metrics(spine, metrics, ["cust_id", "order_date"])
 
 
 def lookback_sensitivity(
@@ -195,10 +197,10 @@ def lookback_sensitivity(
 ) -> DataFrame:
     """Per order and look-back length, browsing behaviour in that many days before the order date.
 
-    Used to choose the window the features look back on. One pass serves every length: each order
-    is expanded into the days of the widest window and joined once to the (customer, day, product)
-    rows; each joined row is then tagged with every length whose window holds it. An order thus
-    yields at most ``sum(lengths)`` rows per product viewed on a day, however long the history.
+    Used to choose the window the features look back on. One pass serves every length: each distinct
+    (customer, order date) is expanded into the days of the widest window and joined once to the
+    (customer, day, product) rows; each joined row is then tagged with every length whose window
+    holds it. The work per key is bounded by the window, not by the customer's history or orders.
     """
     widest = max(lengths)
     start = min(cfg.activity_start, cfg.order_start - dt.timedelta(days=widest))
@@ -206,17 +208,18 @@ def lookback_sensitivity(
     daily = daily_product_views(enriched_cohort_views(src, cohort, wide))
     spine = base.select("cust_id", "order_id", "order_date")
     options = F.array(*[F.lit(n) for n in sorted(lengths)])
+    keys = spine.select("cust_id", "order_date").distinct()
     rows = (
-        window_days(spine, "order_date", -widest, -1, out="operate_date")
+        window_days(keys, "order_date", -widest, -1, out="operate_date")
         .join(daily, ["cust_id", "operate_date"])
         .withColumn(
             "lookback_days",
             F.explode(F.filter(options, lambda n: F.datediff(F.col("order_date"), F.col("operate_date")) <= n)),
         )
     )
-    metrics = window_metrics(rows, ["order_id", "lookback_days"])
+    metrics = window_metrics(rows, ["cust_id", "order_date", "lookback_days"])
     per_length = spine.withColumn("lookback_days", F.explode(options))
-    return fill_metrics(per_length, metrics, ["order_id", "lookback_days"])
+    return fill_metrics(per_length, metrics, ["cust_id", "order_date", "lookback_days"])
 
 
 def scoring_browse(cohort: DataFrame, src, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:

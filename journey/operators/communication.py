@@ -242,14 +242,17 @@ def fill_contact(spine: DataFrame, metrics: DataFrame, keys: list[str]) -> DataF
 
 def communication_metrics(spine: DataFrame, days: DataFrame, lookback: int = 15) -> DataFrame:
     """Per order: the 21 contact metrics over the look-back window before its order date."""
-    keyed = spine.select("cust_id", "order_id", "order_date")
-    rows = window_days(keyed, "order_date", -lookback, -1, out="comm_date").join(days, ["cust_id", "comm_date"])
-    return fill_contact(spine, contact_metrics(rows, ["order_id"]), ["order_id"])
+    # Metrics depend on (customer, order date) only; a customer's orders of one day share them.
+    keys = spine.select("cust_id", "order_date").distinct()
+    rows = window_days(keys, "order_date", -lookback, -1, out="comm_date").join(days, ["cust_id", "comm_date"])
+    return fill_contact(spine, contact_metrics(rows, ["cust_id", "order_date"]), ["cust_id", "order_date"])
 
 
 def first_contact(spine: DataFrame, days: DataFrame, lookback: int = 15) -> DataFrame:
     """Per order, the earliest day in [d-15, d-1] with any contact record."""
     keyed = spine.select("cust_id", "order_id", "order_date")
+    keys = keyed.select("cust_id", "order_date").distinct()
     present = days.select("cust_id", "comm_date").distinct()
-    rows = window_days(keyed, "order_date", -lookback, -1, out="comm_date").join(present, ["cust_id", "comm_date"])
-    return rows.groupBy("order_id").agg(F.min("comm_date").alias("first_contact"))
+    rows = window_days(keys, "order_date", -lookback, -1, out="comm_date").join(present, ["cust_id", "comm_date"])
+    first = rows.groupBy("cust_id", "order_date").agg(F.min("comm_date").alias("first_contact"))
+    return keyed.join(first, ["cust_id", "order_date"]).select("order_id", "first_contact")

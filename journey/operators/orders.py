@@ -124,23 +124,25 @@ def order_history(base: DataFrame, lookback: int = 15) -> DataFrame:
         .groupBy("cust_id", F.to_date("complaint_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_compl"))
     )
-    spine = base.select("cust_id", "order_id", "order_date")
+    # The window depends on (customer, order date) only: count once per such key, however many
+    # orders a customer placed that day.
+    keys = base.select("cust_id", "order_date").distinct()
     exec_counts = (
-        window_days(spine, "order_date", -lookback, -1)
+        window_days(keys, "order_date", -lookback, -1)
         .join(signed, ["cust_id", "day"])
-        .groupBy("order_id")
+        .groupBy("cust_id", "order_date")
         .agg(F.sum("n_exec").alias("executed_orders_count"))
     )
     compl_counts = (
-        window_days(spine, "order_date", -lookback, 0)
+        window_days(keys, "order_date", -lookback, 0)
         .join(complained, ["cust_id", "day"])
-        .groupBy("order_id")
+        .groupBy("cust_id", "order_date")
         .agg(F.sum("n_compl").alias("complaint_orders_count"))
     )
     return (
         base.select("cust_id", "order_id", "executed_date", "executed_flag", "order_date")
-        .join(exec_counts, "order_id", "left")
-        .join(compl_counts, "order_id", "left")
+        .join(exec_counts, ["cust_id", "order_date"], "left")
+        .join(compl_counts, ["cust_id", "order_date"], "left")
         .select(
             "cust_id",
             "order_id",
