@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey.llm import passages, quality_rules, simhash
+from journey.llm import leaks, line_templates, passages, quality_rules, simhash, subwords
 from journey.sources.tables import Sources
 
 
@@ -23,3 +25,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return quality_rules.quality_rules(Sources(spark, folder).table("documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines whose template recurs across them."""
+    return line_templates.drop_recurring_lines(Sources(spark, folder).table("documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other numbers and names."""
+    src = Sources(spark, folder)
+    return leaks.benchmark_leaks(src.table("documents"), src.table("benchmark"))
+
+
+def subword_digests(docs: DataFrame) -> DataFrame:
+    """Number of ids, and digests of the ids and the decoded text, of each document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = subwords.encode_subwords(docs, model)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.get("begins", F.size("begins") - 1).alias("n_bytes"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as subword ids, by their digests."""
+    return subword_digests(Sources(spark, folder).table("documents"))
