@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey.llm import leaks, line_templates, passages, quality_rules, simhash, subwords
+from journey.llm import languages, leaks, line_templates, passages, quality_rules, simhash, subwords
 from journey.sources.tables import Sources
 
 
@@ -38,8 +38,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.benchmark_leaks(src.table("documents"), src.table("benchmark"))
 
 
-def subword_digests(docs: DataFrame) -> DataFrame:
-    """Number of ids, and digests of the ids and the decoded text, of each document."""
+def subword_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Number of ids, and digests of the ids and the decoded text, of each document; ``more``: columns to add."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = subwords.encode_subwords(docs, model)
     return found.select(
@@ -48,9 +48,22 @@ def subword_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.get("begins", F.size("begins") - 1).alias("n_bytes"),
+        *more,
     )
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as subword ids, by their digests."""
     return subword_digests(Sources(spark, folder).table("documents"))
+
+
+def held_out() -> Column:
+    """The third of the documents whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the labels of the documents that are not held out."""
+    docs = Sources(spark, folder).table("documents")
+    field = languages.learn_languages(docs.where(~held_out()))
+    return languages.identify_languages(docs, field).withColumn("held_out", held_out())
