@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey.llm.common import NO_ID
@@ -163,10 +163,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         texts.join(marks, "id", "left")
         .select("id", "text", "marks")
         .mapInArrow(_candidates(size), "a long, b long, id long, start int, known boolean")
-        .repartition("a", "b")
+        .withColumn("least", F.min("id").over(Window.partitionBy("a", "b")))
     )
-    least = found.groupBy("a", "b").agg(F.min("id").alias("least"))
-    starts = found.join(least, ["a", "b"]).where("known or id > least").groupBy("id").agg(F.collect_list("start").alias("starts"))
+    starts = found.where("known or id > least").groupBy("id").agg(F.collect_list("start").alias("starts"))
     return (
         texts.join(starts, "id", "left")
         .select("id", "text", "starts")
