@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey.llm import languages, leaks, line_templates, passages, quality_rules, simhash, subwords
+from journey.llm import languages, leaks, line_templates, passages, personal_data, quality_rules, quality_votes, simhash, subwords, url_rules
 from journey.sources.tables import Sources
 
 
@@ -67,3 +67,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = Sources(spark, folder).table("documents")
     field = languages.learn_languages(docs.where(~held_out()))
     return languages.identify_languages(docs, field).withColumn("held_out", held_out())
+
+
+#: Where crawling is allowed and where it is blocked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be kept, by the rules and by its aliases."""
+    return url_rules.judge_urls(Sources(spark, folder).table("pages"), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by votes of labelled ones that are not held out."""
+    src = Sources(spark, folder)
+    docs = src.table("documents")
+    votes = quality_votes.learn_quality(docs, src.table("labels").where(~held_out()))
+    found = quality_votes.score_quality(docs, votes)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers of each document, counted and listed with their places."""
+    docs = Sources(spark, folder).table("documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_personal_data(docs))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    count = lambda kind: F.size(of_kind("found", kind)).cast("long").alias(f"n_{kind}")
+    by_kind = lambda spans: F.flatten(F.array(*[F.array_sort(of_kind(spans, k)) for k in personal_data.KINDS]))
+    listed = lambda spans: F.concat_ws(",", F.transform(by_kind(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    return found.select(
+        "doc_id",
+        *[count(k) for k in personal_data.KINDS],
+        F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
+        listed(F.concat("found", "added")).alias("spans"),
+        F.size("added").alias("n_added"),
+    )

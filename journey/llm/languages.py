@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from journey.llm.chains import marginals, surprise
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Weights of letter groups and of whole words are kept in tables of this size each.
 BUCKETS = 2**16
@@ -71,32 +73,11 @@ class LanguageField:
         scores = np.stack(scores, 1)
         return np.exp(np.maximum(scores - scores.max(1, keepdims=True), -30))
 
-    def forward_backward(self, evidence: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled forward and backward messages of all chains, one position of every chain at a time."""
-        order = np.argsort(-chains, kind="stable")
-        lengths, starts = chains[order], (np.cumsum(chains) - chains)[order]
-        step = np.exp(self.steps)
-        forward, backward = np.empty_like(evidence), np.empty_like(evidence)
-        longest = int(lengths[0]) if len(lengths) else 0
-        active = [int(n) for n in np.searchsorted(-lengths, -np.arange(longest), side="left")]
-        for t in range(longest):
-            at = starts[: active[t]] + t
-            state = evidence[at] if t == 0 else (forward[at - 1] @ step) * evidence[at]
-            forward[at] = state / state.sum(1, keepdims=True)
-        backward[starts + lengths - 1] = 1
-        for t in range(longest - 2, -1, -1):
-            at = starts[: active[t + 1]] + t
-            state = (backward[at + 1] * evidence[at + 1]) @ step.T
-            backward[at] = state / state.sum(1, keepdims=True)
-        return forward, backward
-
     def label(self, words: Words) -> np.ndarray:
         """Probability of each language for each word."""
         if not len(words.starts):
             return np.empty((0, len(self.names)), np.float32)
-        forward, backward = self.forward_backward(self.evidence(words), words.chains)
-        both = forward * backward
-        return both / both.sum(1, keepdims=True)
+        return marginals(self.evidence(words), words.chains, np.exp(self.steps))
 
     def learn(self, texts: list[str], labels: list[int], rounds: int = 6, seed: int = 7) -> None:
         """Raise the likelihood of the labels by its gradient.
@@ -120,18 +101,9 @@ class LanguageField:
                 self.groups[:, 0] = 0
 
     def _gradient(self, words: Words, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        evidence = self.evidence(words)
-        forward, backward = self.forward_backward(evidence, words.chains)
-        both = forward * backward
-        off = np.eye(len(self.names), dtype=np.float32)[own] - both / both.sum(1, keepdims=True)
+        off, steps = surprise(self.evidence(words), words.chains, np.exp(self.steps), own)
         word_of = np.repeat(np.arange(len(words.starts)), np.diff(np.append(words.starts, len(words.groups))))
         count = lambda at, x: np.stack([np.bincount(at, x[:, k], BUCKETS) for k in range(x.shape[1])]) / len(own)
-        second = np.ones(len(own), bool)
-        second[np.cumsum(words.chains) - words.chains] = False
-        second = np.flatnonzero(second)
-        pairs = forward[second - 1][:, :, None] * np.exp(self.steps) * (evidence * backward)[second][:, None, :]
-        steps = -(pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
-        np.add.at(steps, (own[second - 1], own[second]), 1)
         return count(words.groups, off[word_of]), count(words.lexicon, off), steps / len(own)
 
 
