@@ -25,37 +25,34 @@ def _tokens(text: Column) -> Column:
     A name is a capitalised word after a lower-case one, so the first word of a sentence is none.
     """
     units = "|".join(u.replace("$", r"\$") for u in sorted(UNITS, key=len, reverse=True))
-    noise = "*#|&_~<>()[]{}\"" + _NUMBER + _UNIT + _NAME
-    text = F.translate(F.coalesce(text, F.lit("")), noise, " " * len(noise))
-    text = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;] {1,8})", _NAME)
-    text = F.when(
-        text.rlike("[0-9]"),
-        F.regexp_replace(
-            F.regexp_replace(text, r"(?<![\p{L}\p{N}.,])[0-9]++(?:[.,][0-9]++)*+", f" {_NUMBER}$0 "),
-            rf"(?<=[0-9]) ++({units})(?![\p{{L}}\p{{N}}])",
-            f" {_UNIT}$1 ",
-        ),
-    ).otherwise(text)
-    apart = r"(?:[^\p{L}\p{N}\x01-\x03.,]|(?<![0-9])[.,]|[.,](?![0-9]))+"
-    return F.filter(F.split(F.lower(text), apart), lambda w: w != "")
+    name = r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;][ *#|&_~<>()\[\]{}\"]{1,8})"
+    split = lambda marked, apart: F.split(F.lower(marked), apart)
+    plain = split(F.regexp_replace(text, name, _NAME), r"[^\p{L}\p{N}\x03]+")
+    numbers = F.regexp_replace(F.regexp_replace(text, r"[\x01-\x03*#|&_~<>()\[\]{}\"]+", " "), name, _NAME)
+    numbers = F.regexp_replace(numbers, r"(?<![\p{L}\p{N}.,])[0-9]++(?:[.,][0-9]++)*+", f" {_NUMBER}$0 ")
+    numbers = F.regexp_replace(numbers, rf"(?<=[0-9]) ++({units})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1 ")
+    numbers = split(numbers, r"(?:[^\p{L}\p{N}\x01-\x03.,]|(?<![0-9])[.,]|[.,](?![0-9]))+")
+    # A regular expression costs as much as all that follows; texts without numbers need two of them only.
+    return F.filter(F.when(text.rlike(r"[0-9\x01-\x03]"), numbers).otherwise(plain), lambda w: w != "")
 
 
 def _windows(tokens: Column, size: int) -> Column:
     """For each run of ``size`` words, its template's hash, its place and the words in its slots."""
     slot = lambda w: w < F.lit("\x04")
-    pair = F.struct(
-        F.transform(tokens, lambda w: F.when(slot(w), F.substring(w, 1, 1)).otherwise(w)).alias("shape"),
-        F.transform(tokens, lambda w: F.when(slot(w), w)).alias("slots"),
-    )
-    window = lambda p, i: F.struct(
-        F.xxhash64(*[F.get(p["shape"], i + k) for k in range(size)]).alias("hash"),
-        i.alias("place"),
-        F.concat_ws(" ", *[F.get(p["slots"], i + k) for k in range(size)]).alias("slots"),
-    )
-    runs = lambda p: F.when(
-        F.size(p["shape"]) >= size, F.transform(F.sequence(F.lit(0), F.size(p["shape"]) - size), lambda i: window(p, i))
-    )
-    return F.transform(F.array(pair), runs)[0]
+    run = lambda words, i: [F.get(words, i + k) for k in range(size)]
+    places = lambda words: F.sequence(F.lit(0), F.size(words) - size)
+    window = lambda shape, slots, i: F.struct(F.xxhash64(*run(shape, i)).alias("hash"), i.alias("place"), slots.alias("slots"))
+
+    def with_slots(words: Column) -> Column:
+        """Only few texts have slots, so only they pay for taking them out."""
+        shapes = F.transform(words, lambda w: F.when(slot(w), F.substring(w, 1, 1)).otherwise(w))
+        values = F.transform(words, lambda w: F.when(slot(w), w))
+        both = F.array(F.struct(shapes.alias("shape"), values.alias("slots")))
+        return F.transform(both, lambda b: F.transform(places(b["shape"]), lambda i: window(b["shape"], F.concat_ws(" ", *run(b["slots"], i)), i)))[0]
+
+    plain = lambda words: F.transform(places(words), lambda i: window(words, F.lit(""), i))
+    either = lambda words: F.when(F.size(words) < size, None).when(F.exists(words, slot), with_slots(words)).otherwise(plain(words))
+    return F.transform(F.array(tokens), either)[0]
 
 
 def benchmark_leaks(
@@ -88,7 +85,8 @@ def benchmark_leaks(
     item = item.select("item_id", F.col("w.hash").alias("hash"), F.col("w.place").alias("at"), F.col("w.slots").alias("given")).distinct()
     item = written(item, "benchmark")
     sizes = item.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
-    doc = docs.select(F.col(id_col).alias("doc_id"), F.explode(_windows(_tokens(F.col(text_col)), size)).alias("w"))
+    # Spark tests the array of an inner explode before it unpacks it, which would compute all windows again.
+    doc = docs.select(F.col(id_col).alias("doc_id"), F.explode_outer(_windows(_tokens(F.col(text_col)), size)).alias("w"))
     doc = doc.select("doc_id", F.col("w.hash").alias("hash"), F.col("w.place").alias("place"), F.col("w.slots").alias("slots"))
     pairs = F.arrays_zip(F.split("given", " ").alias("a"), F.split("slots", " ").alias("b"))
     aligned = (
