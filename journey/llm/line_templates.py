@@ -10,10 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journey.llm.common import NO_ID
+from journey.llm.common import NO_ID, written
 
-#: A word with a digit is a variable field: a number, date, id or link.
-_FIELD = re.compile(rb"[^ \t\n\x0b\x0c\r]*[0-9][^ \t\n\x0b\x0c\r]*")
+_DIGIT = re.compile(rb"[0-9]")
 
 
 def templates(line: bytes, depth: int = 3, fields: int = 4) -> list[int]:
@@ -25,42 +24,38 @@ def templates(line: bytes, depth: int = 3, fields: int = 4) -> list[int]:
     differ in one field, such as a name, share a template. Lines with fewer than two words for each part
     have the first template alone.
     """
-    words = _FIELD.sub(b"\0", line).split()
+    words = line.split()
     if not words:
         return []
+    if _DIGIT.search(line):
+        # A word with a digit is a variable field: a number, date, id or link.
+        words = [b"\0" if _DIGIT.search(w) else w for w in words]
     digest, rest = xxhash.xxh64_intdigest, words[depth:]
-    path = b"%d %b" % (len(words), b" ".join(words[:depth]))
-    found = [digest(path + b"\n" + b" ".join(rest))]
-    if len(rest) >= 2 * fields:
+    path = digest(b"%d %b" % (len(words), b" ".join(words[:depth])))
+    if len(rest) < 2 * fields:
+        found = [path + digest(b" ".join(rest))]
+    else:
         cuts = [len(rest) * k // fields for k in range(fields + 1)]
-        parts = [b" ".join(rest[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-        found += [digest(path + b"\n" + b"\n".join([*parts[:k], b"\0%d" % k, *parts[k + 1 :]])) for k in range(fields)]
-    return [h - 2**64 if h >= 2**63 else h for h in found]
+        parts = [(2 * k + 3) * digest(b" ".join(rest[a:b]), k) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+        whole = path + sum(parts)
+        found = [whole, *(whole - part + 1 + k for k, part in enumerate(parts))]
+    return [h % 2**63 for h in found]
 
 
-def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of a batch hold a template between the same two lines, and the first of them."""
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The templates of each line with a hash of the two lines around it."""
     for batch in batches:
-        found: dict[tuple[int, int], list[int]] = {}
+        found, around, ids = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            lines = [x for x in (text.as_py() or b"").split(b"\n") if x.strip()]
+            lines = [x for x in (text.as_py() or b"").split(b"\n") if x and not x.isspace()]
             hashes = [xxhash.xxh64_intdigest(x) for x in [b"", *lines, b""]]
-            for k, line in enumerate(lines):
-                around = (hashes[k] * 3 + hashes[k + 2]) % 2**62
-                for t in templates(line):
-                    old = found.setdefault((t, around), [0, doc])
-                    old[0] += 1
-                    old[1] = min(old[1], doc)
-        columns = [[t for t, _ in found], [a for _, a in found], [n for n, _ in found.values()], [d for _, d in found.values()]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["template", "around", "n", "id"])
-
-
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct templates of each document."""
-    for batch in batches:
-        found = [{t for x in (text.as_py() or b"").split(b"\n") for t in templates(x)} for text in batch.column(1)]
-        ids = [i for i, f in zip(batch.column(0).to_pylist(), found, strict=True) for _ in f]
-        yield pa.RecordBatch.from_arrays([pa.array([t for f in found for t in f], pa.int64()), pa.array(ids, pa.int64())], ["template", "id"])
+            before = len(found)
+            for line, a, b in zip(lines, hashes, hashes[2:], strict=False):
+                own = templates(line)
+                found += own
+                around += [(3 * a + b) % 2**63] * len(own)
+            ids += [doc] * (len(found) - before)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, around, ids)], ["template", "around", "id"])
 
 
 def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,28 +81,28 @@ def drop_recurring_lines(
     """The documents without lines that are boilerplate, and with their number as ``n_dropped_lines``.
 
     A template recurs if it stands between different neighbouring lines at least ``places`` times and in
-    ``share`` of all documents that hold it. Its lines stay in the document with the smallest id and
+    ``share`` of all places where it stands. Its lines stay in the document with the smallest id and
     are dropped from all others. Lines that recur together with their neighbours belong to a copied
     document; removing those as a whole is left to near-duplicate removal.
 
-    Counts are summed for each batch before the shuffle, so a line in a third of all documents is a few
-    rows. All columns and rows stay, repeated ones included. Null, empty and blank texts are unchanged, as are
-    texts without recurring lines; a text of boilerplate only becomes empty. A null id counts as later than
-    all others. A column named ``n_dropped_lines`` is replaced.
+    Counts are summed before the shuffle, so a line in a third of all documents is a few rows. All columns and
+    rows stay, repeated ones included. Null, empty and blank texts are unchanged, as are texts without recurring
+    lines; a text of boilerplate only becomes empty. A null id counts as later than all others. A column named
+    ``n_dropped_lines`` is replaced.
     """
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     texts = docs.select(order.alias("id"), F.col(text_col).cast("binary").alias("text"))
+    lines = written(texts.mapInArrow(_lines, "template long, around long, id long"), "lines")
     recurring = (
-        texts.mapInArrow(_seen, "template long, around long, n long, id long")
-        .groupBy("template", "around")
-        .agg(F.sum("n").alias("n"), F.min("id").alias("id"))
+        lines.groupBy("template", "around")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
         .groupBy("template")
         .agg(F.count("*").alias("places"), F.sum("n").alias("n"), F.min("id").alias("first_id"))
         .where((F.col("places") >= places) & (F.col("places") >= share * F.col("n")))
         .select("template", "first_id")
     )
     marks = (
-        texts.mapInArrow(_held, "template long, id long")
+        lines.select("template", "id")
         .join(recurring, "template")
         .where("id > first_id")
         .groupBy("id")
