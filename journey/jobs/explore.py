@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from journey import config as C
 from journey.functions.columns import visitor_id
 from journey.operators import explore
+from journey.operators.orders import executed, route_pair_class
 from journey.plans.training import TrainingRun
 from journey.sources.tables import Sources
 
@@ -108,3 +110,31 @@ def converted_outbound(spark: SparkSession, folder: str) -> DataFrame:
     """Registered customers reached by campaign models 1 and 4 who signed within 14 days."""
     src = Sources(spark, folder)
     return explore.converted_outbound(src.outbound_effect, src.cust_attrs, *OUTBOUND_DAYS)
+
+
+def repeat_conversion_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The repurchase cycle: days from each customer's converted vacation order to the next one.
+
+    Every order counts in its latest state. A customer's first conversion has no row.
+    """
+    src = Sources(spark, folder)
+    latest = src.tour_orders.groupBy("order_id").agg(F.max_by(F.struct(*src.tour_orders.columns), "dt").alias("row")).select("row.*")
+    main = (F.col("valid_flag") == 1) & (F.col("is_sub") == 0) & F.col("distribution_flag").isin(*C.DIRECT_SALES)
+    converted = (
+        latest.where(main & executed() & F.col("sign_date").isNotNull())
+        .join(src.cust_attrs.select("cust_id"), "cust_id", "left_semi")
+        .join(route_pair_class(src.route_products), ["route_id", "book_city"])
+        .where(F.col("producttype_class_name") == C.VACATION)
+    )
+    in_order = Window.partitionBy("cust_id").orderBy("sign_date", "order_id")
+    return (
+        converted.select(
+            "cust_id",
+            "order_id",
+            F.col("sign_date").alias("executed_date"),
+            F.lag("order_id").over(in_order).alias("previous_order_id"),
+            F.lag("sign_date").over(in_order).alias("previous_date"),
+        )
+        .where(F.col("previous_order_id").isNotNull())
+        .withColumn("gap_days", F.datediff("executed_date", "previous_date"))
+    )

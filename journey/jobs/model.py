@@ -1,22 +1,26 @@
 """Model jobs: preparation, statistics, selection, forest training, scoring and evaluation.
 
-Jobs that need a trained model train it in the same call and store it under a fresh folder in the
-shared working folder, then reload it from there, as a scheduled job would.
+A trained model is stored in the shared folder under a key of its input files and settings. ``random_forest_train``
+always trains; the evaluation and scoring jobs read the stored model and train only if there is none for their input.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey import config as C
+from journey.operators.cohort import next_day_label
 from journey.plans import model as M
 from journey.plans import prep, stats
 from journey.plans.scoring import ScoringRun
 from journey.plans.select import LogitSelector
 from journey.plans.training import TrainingRun
-from journey.session import run_dir
-from journey.sources.tables import Sources
+from journey.session import read_if_there, run_dir, shared_dir
+from journey.sources.tables import TABLES, Sources
 
 CHI_VARIABLES = ("star_level", "cust_type", "sex_code", "age_code", "access_channel_cnt")
 
@@ -25,6 +29,21 @@ def _model(spark: SparkSession, folder: str) -> M.ModelRun:
     return M.ModelRun(TrainingRun(Sources(spark, folder)), run_dir(spark, "model"))
 
 
+def model_dir(spark: SparkSession, folder: str) -> str:
+    """Where the model of these input files and settings is kept. A changed file or setting gives another place."""
+    src = Sources(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([src.path(t) for t in TABLES])
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{shared_dir(spark)}/models/{hashlib.sha256(repr((tuple(state), C.TrainingConfig())).encode()).hexdigest()[:16]}"
+
+
+def trained(spark: SparkSession, folder: str, again: bool = False) -> tuple[str, DataFrame]:
+    """The stored model's folder and its hold-out predictions."""
+    path = model_dir(spark, folder)
+    found = None if again else read_if_there(spark, f"{path}/holdout")
+    return path, M.ModelRun(TrainingRun(Sources(spark, folder)), path).holdout_predictions() if found is None else found
+
+
 def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows with the channel count 0-filled and the browsed price mean-filled."""
     return _model(spark, folder).imputed()
@@ -122,18 +141,16 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train, store and reload the forest; predict the hold-out part."""
-    return _model(spark, folder).holdout_predictions()
+    return trained(spark, folder, again=True)[1]
 
 
 def importances(spark: SparkSession, folder: str) -> DataFrame:
     """Feature importances of the stored forest."""
-    m = _model(spark, folder)
-    m.train()
-    return M.importances(spark, m.model_dir)
+    return M.importances(spark, trained(spark, folder)[0])
 
 
 def _holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).holdout_predictions().cache()
+    return trained(spark, folder)[1]
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,11 +179,8 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, folder: str, cfg: C.ScoringConfig = C.ScoringConfig()):
-    src = Sources(spark, folder)
-    m = M.ModelRun(TrainingRun(src), run_dir(spark, "model"))
-    m.train()
-    scoring = ScoringRun(src, cfg)
-    return scoring, M.score_rows(spark, scoring.mart(), m.model_dir)
+    scoring = ScoringRun(Sources(spark, folder), cfg)
+    return scoring, M.score_rows(spark, scoring.model_inputs(), trained(spark, folder)[0])
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,11 +206,23 @@ def next_day_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return M.evaluation_summary(spark, M.confusion(joined))
 
 
-def daily_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily job for one score day: cohort, table, scores written by day, and their labels."""
-    cfg = C.ScoringConfig()
-    scoring, scores = _scores(spark, folder, cfg)
-    out = run_dir(spark, "daily_scores")
-    write_scores(scores, cfg, out)
-    stored = spark.read.parquet(out).where(F.col("score_date") == F.lit(cfg.score_date))
-    return stored.join(scoring.labels(), "cust_id", "left")
+def daily_scoring_run(spark: SparkSession, folder: str, run_date: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """The job of one day: score the customers active the day before, and label the scores of the previous run.
+
+    ``run_date`` defaults to the scoring day of ``ScoringConfig``, ``out`` to a folder that lasts between runs. Scores are
+    stored by run date, and a rerun replaces its own date only. Returns this run's scores, whose labels are still
+    unknown, and the previous run's with what happened on their day. Orders come from the newest snapshot.
+    """
+    src = Sources(spark, folder)
+    newest = src.tour_orders.agg(F.max("dt")).first()[0]
+    cfg = C.ScoringConfig(score_date=run_date or C.ScoringConfig().score_date, snapshot=newest)
+    out = out or f"{shared_dir(spark)}/daily_scores/{model_dir(spark, folder).rpartition('/')[2]}"
+    write_scores(_scores(spark, folder, cfg)[1], cfg, out)
+    stored = spark.read.parquet(out)
+    before = stored.where(F.col("score_date") < F.lit(cfg.score_date)).agg(F.max("score_date")).first()[0]
+    now = stored.where(F.col("score_date") == F.lit(cfg.score_date))
+    if before is None:
+        return now.withColumns({"cust_executed_flag": F.lit(None).cast("int"), "executed_count": F.lit(None).cast("long")})
+    past = stored.where(F.col("score_date") == F.lit(before))
+    labels = next_day_label(src, past, C.ScoringConfig(score_date=before, snapshot=newest))
+    return now.unionByName(past.join(labels, "cust_id"), allowMissingColumns=True)

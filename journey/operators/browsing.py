@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.functions.columns import count_if, exact_mean4, ratio4, visitor_id
-from journey.functions.joins import bounded_broadcast
 from journey.operators.orders import route_by_product, window_days
 
 # Prices are averaged as exact decimals so that rounding half away from zero applies to the true mean.
@@ -57,7 +56,7 @@ def enriched_views(
     views: DataFrame, route_products: DataFrame, coupons: DataFrame
 ) -> DataFrame:
     """Views with the viewed route's lowest price and class and the same-day coupon flag."""
-    products = bounded_broadcast(route_by_product(route_products))
+    products = route_by_product(route_products)
     claimed = coupons.select("cust_id", F.col("claim_date").alias("operate_date"), F.lit(1).alias("coupon"))
     return (
         views.join(products, "product_id", "left")

@@ -16,7 +16,6 @@ from journey import config as C
 from journey.functions.columns import count_if, member_id, phone_key, visitor_id
 from journey.operators.orders import executed, qualifying, route_pair_class, snapshot
 from journey.operators.profile import profile_phones
-from journey.functions.joins import bounded_broadcast
 
 CHANNELS = ("views", "calls", "robot", "wecom", "online_service")
 
@@ -79,8 +78,8 @@ def scored_customers(cohort: DataFrame, cust_attrs: DataFrame) -> DataFrame:
 
 def next_day_label(src, scored: DataFrame, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:
     """Per scored customer: converted vacation orders created on the score day, and a 0/1 flag."""
-    orders = snapshot(src.tour_orders.where(qualifying(cfg.score_date)), cfg.order_snapshot)
-    classes = bounded_broadcast(route_pair_class(src.route_products))
+    orders = snapshot(src.tour_orders.where(qualifying(cfg.score_date, cfg.score_date + dt.timedelta(days=1))), cfg.order_snapshot)
+    classes = route_pair_class(src.route_products)
     conv = (
         orders.join(classes, ["route_id", "book_city"], "left")
         .where(executed() & (F.col("producttype_class_name") == C.VACATION))

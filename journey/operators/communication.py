@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.functions.columns import contains_any, count_if, flag, phone_key, ratio4
-from journey.functions.joins import bounded_broadcast
 from journey.operators.orders import qualifying, route_pair_class, snapshot, window_days
 
 DAILY_COLS = ("comm_duration", "comm_num", "active_comm_num", "vac_mention_num", "single_mention_num")
@@ -34,7 +33,7 @@ def keyword_flags(chat_messages: DataFrame) -> DataFrame:
 def call_order_classes(tour_orders: DataFrame, route_products: DataFrame, snapshot_dt: str, created_from: dt.date) -> DataFrame:
     """order_id -> product class, for orders discussed in calls."""
     orders = snapshot(tour_orders.where(F.col("create_time") >= F.lit(dt.datetime.combine(created_from, dt.time()))), snapshot_dt)
-    classes = bounded_broadcast(route_pair_class(route_products))
+    classes = route_pair_class(route_products)
     return orders.select("order_id", "route_id", "book_city").join(classes, ["route_id", "book_city"]).select(
         "order_id", "producttype_class_name"
     )

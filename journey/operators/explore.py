@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.functions.columns import count_if, strip_ws
-from journey.functions.joins import bounded_broadcast
 
 
 
@@ -193,7 +192,7 @@ def region_rollup(base: DataFrame, profile_features: DataFrame, city_keys: DataF
     ).distinct()
     conv = base.where(F.col("executed_flag") == 1).select("cust_id", "order_id")
     cities = customer_city(profile_features, conv.select("cust_id").distinct())
-    mapped = conv.join(cities, "cust_id").join(bounded_broadcast(key_province(city_keys)), "city_key")
+    mapped = conv.join(cities, "cust_id").join(key_province(city_keys), "city_key")
     counts = mapped.groupBy("province").agg(
         F.countDistinct("cust_id").alias("customers"), F.countDistinct("order_id").alias("orders")
     )
@@ -209,7 +208,7 @@ def city_rollup(base: DataFrame, profile_features: DataFrame, city_keys: DataFra
     """Converted vacation orders and customers per (province, city)."""
     conv = base.where(F.col("executed_flag") == 1).select("cust_id", "order_id")
     cities = customer_city(profile_features, conv.select("cust_id").distinct())
-    mapped = conv.join(cities, "cust_id").join(bounded_broadcast(key_province(city_keys)), "city_key")
+    mapped = conv.join(cities, "cust_id").join(key_province(city_keys), "city_key")
     return (
         mapped.where(F.col("city").isNotNull())
         .groupBy("province", "city")
@@ -223,7 +222,6 @@ def province_canonical(city_keys: DataFrame) -> DataFrame:
         F.col("parent_province_name").alias("raw_name")
     ).distinct().withColumn("t", strip_ws(F.col("raw_name")))
     full = raw.select(F.col("t").alias("full")).where(F.col("full").rlike("[省市]$")).distinct()
-    full = bounded_broadcast(full)
     as_is = full.select(F.col("full").alias("t"), F.col("full").alias("c0"))
     plus_sheng = full.select(F.regexp_replace("full", "省$", "").alias("t"), F.col("full").alias("c1")).where(
         F.col("c1").endswith("省")
@@ -239,15 +237,14 @@ def province_canonical(city_keys: DataFrame) -> DataFrame:
     )
 
 
-def route_visitors(views: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def route_visitors(views: DataFrame) -> DataFrame:
     """Distinct member visitors and views per (route, day).
 
     The exact count is a two-level aggregate on (route, day, visitor), so a hot route is spread over
-    all partitions by visitor; ``approx`` switches to a HyperLogLog++ sketch.
+    all partitions by visitor.
     """
     rows = views.where(F.col("product_id").isNotNull())
-    distinct = F.approx_count_distinct("cust_id", rsd) if approx else F.countDistinct("cust_id")
-    return rows.groupBy("product_id", "view_date").agg(distinct.alias("visitors"), F.count(F.lit(1)).alias("views"))
+    return rows.groupBy("product_id", "view_date").agg(F.countDistinct("cust_id").alias("visitors"), F.count(F.lit(1)).alias("views"))
 
 
 def residence_quantiles(page_views: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.functions.joins import bounded_broadcast
 from journey.sources.tables import Sources
 
 
@@ -78,7 +77,7 @@ def order_base(src: Sources, cfg: C.TrainingConfig = C.TrainingConfig()) -> Data
     """Qualifying July orders of registered customers with conversion date, flag and class."""
     orders = snapshot(src.tour_orders.where(qualifying(cfg.order_start)), cfg.snapshot)
     orders = orders.join(src.cust_attrs.select("cust_id"), "cust_id", "left_semi")
-    classes = bounded_broadcast(route_pair_class(src.route_products))
+    classes = route_pair_class(src.route_products)
     o = orders.join(classes, ["route_id", "book_city"], "left")
     is_exec = executed()
     cls = F.col("producttype_class_name")

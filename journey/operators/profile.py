@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.functions.columns import code_lookup, phone_key
-from journey.functions.joins import bounded_broadcast
 from journey.sources.tables import Sources
 
 ATTR_FLAGS = ("cust_type", "cust_level", "is_inside_staff", "is_distribution", "is_scalper")
@@ -86,7 +85,7 @@ def scoring_profile(src: Sources, ids: DataFrame) -> DataFrame:
     ids = ids.select("cust_id")
     attrs = src.cust_attrs.select("cust_id", *ATTR_FLAGS)
     pivot = attribute_pivot(src.profile_features, ids, SCORING_ATTRS)
-    provinces = bounded_broadcast(city_province(src.city_keys)).withColumnRenamed("city_key", "user_city_key")
+    provinces = city_province(src.city_keys).withColumnRenamed("city_key", "user_city_key")
     channels = reachable_channels(src.access_channels, ids)
     return (
         ids.join(attrs, "cust_id", "left")

@@ -1,34 +1,27 @@
 """Keep a current order-state table by merging day snapshots in, with a log of applied days.
 
-Each snapshot day is upserted by ``order_id``: the new state is the snapshot's rows plus the earlier
-state's rows of orders the snapshot does not mention (a left-anti join on the key, one shuffle on
-``order_id``). Each applied state is written as its own version folder and the applied day is
-recorded afterwards, so a run that stops mid-way resumes after the last recorded day, and a day at
+All days that are not applied yet are reduced to the newest row of each order and upserted at once: the new
+state is these rows plus the earlier state's rows of orders they don't mention (a left-anti join on the key).
+Each applied state is written as its own version folder and the applied days are recorded afterwards, so a run that stops mid-way resumes after the last recorded day, and a day at
 or before the last recorded one is never applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from journey.session import read_if_there
 
 
 def applied_days(spark: SparkSession, state_dir: str) -> list[str]:
-    log = _read(spark, f"{state_dir}/_applied")
+    log = read_if_there(spark, f"{state_dir}/_applied")
     return sorted(r["dt"] for r in log.select("dt").distinct().collect()) if log is not None else []
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     days = applied_days(spark, state_dir)
-    return _read(spark, f"{state_dir}/state_dt={days[-1]}") if days else None
+    return read_if_there(spark, f"{state_dir}/state_dt={days[-1]}") if days else None
 
 
 def upsert(state: DataFrame | None, snapshot: DataFrame, key: str = "order_id") -> DataFrame:
@@ -41,20 +34,14 @@ def upsert(state: DataFrame | None, snapshot: DataFrame, key: str = "order_id")
 
 
 def merge_snapshots(spark: SparkSession, tour_orders: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every snapshot day newer than the last applied one, in ascending order."""
+    """Merge all snapshot days newer than the last applied one: each order's newest row, in one pass."""
     state_dir = state_dir.rstrip("/")
     done = applied_days(spark, state_dir)
-    last = done[-1] if done else None
-    days = sorted(r["dt"] for r in tour_orders.select("dt").distinct().collect())
+    pending = tour_orders.where(F.col("dt") > done[-1]) if done else tour_orders
+    days = sorted(r["dt"] for r in pending.select("dt").distinct().collect())
+    if days:
+        newest = pending.groupBy("order_id").agg(F.max_by(F.struct(*tour_orders.columns), "dt").alias("row")).select("row.*")
+        upsert(current_state(spark, state_dir), newest).write.mode("overwrite").parquet(f"{state_dir}/state_dt={days[-1]}")
+        spark.createDataFrame([(day,) for day in days], "dt string").write.mode("append").parquet(f"{state_dir}/_applied")
     state = current_state(spark, state_dir)
-    for day in days:
-        if last is not None and day <= last:
-            continue
-        new_state = upsert(state, tour_orders.where(F.col("dt") == day))
-        new_state.write.mode("overwrite").parquet(f"{state_dir}/state_dt={day}")
-        spark.createDataFrame([(day,)], "dt string").write.mode("append").parquet(f"{state_dir}/_applied")
-        state = spark.read.parquet(f"{state_dir}/state_dt={day}")
-        last = day
-    if state is None:
-        return tour_orders.limit(0)
-    return state.select(*tour_orders.columns)
+    return tour_orders.limit(0) if state is None else state.select(*tour_orders.columns)

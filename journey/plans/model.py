@@ -92,12 +92,14 @@ class ModelRun:
         trees: int = 100,
         max_depth: int = 30,
         node_memory_mb: int = 2048,
+        most_training_rows: int = 5_000_000,
     ):
         self.run = run
         self.model_dir = model_dir.rstrip("/")
         self.seed = seed
         self.trees = trees
         self.max_depth = max_depth
+        self.most_training_rows = most_training_rows
         self.node_memory_mb = node_memory_mb
 
     @cached_property
@@ -138,11 +140,18 @@ class ModelRun:
         return materialise(self.standardised.join(self.dummies(), "order_id").join(split, "order_id"), "model_frame")
 
     def train(self) -> PipelineModel:
-        """Fit the forest on the training part, store it with its metadata, and return it reloaded."""
+        """Fit the forest on the training part, store it with its metadata, and return it reloaded.
+
+        Trees grow with the rows and pass through Spark's driver, so at most about ``most_training_rows`` rows are
+        used, chosen by a hash of their order id.
+        """
         spark = self.frame.sparkSession
         # Every tree level is one pass over the rows: spread them over all cores first.
         train = self.frame.where(~F.col("in_test")).repartition(spark.sparkContext.defaultParallelism, "order_id")
         n_train = train.count()
+        if n_train > self.most_training_rows:
+            share = int(self.most_training_rows / n_train * 2**31)
+            train = train.where(F.pmod(F.xxhash64("order_id", F.lit("train")), F.lit(2**31)) < share)
         forest = RandomForestClassifier(
             labelCol="y",
             featuresCol="features",
@@ -173,10 +182,14 @@ class ModelRun:
         return PipelineModel.load(f"{self.model_dir}/model")
 
     def holdout_predictions(self) -> DataFrame:
-        """order_id, y, probability of class 1, prediction at 0.5, from the reloaded model."""
-        model = self.train()
+        """order_id, y, probability of class 1, prediction at 0.5, from the reloaded model.
+
+        They are written last, beside the model, and so also say that the model is complete.
+        """
+        model, path = self.train(), f"{self.model_dir}/holdout"
         test = self.frame.where(F.col("in_test"))
-        return predict(model, test, ["order_id", "y"])
+        predict(model, test, ["order_id", "y"]).write.mode("overwrite").parquet(path)
+        return test.sparkSession.read.parquet(path)
 
 
 def predict(model: PipelineModel, frame: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:

@@ -24,8 +24,8 @@ SCORING_MART_COLS = (
     "officewx_pct", "channels_cnt", "calls_freq", "active_calls_freq", "chats_freq_daily_avg", "active_chats_freq",
     "active_chats_pct", "vac_mention_num", "single_mention_num",
 )
-# The model's numeric inputs include total page views, so the table carries it after the 31 columns.
-EXTRA_MODEL_COLS = ("pv",)
+# The model's numeric inputs include total page views, which the scoring table itself doesn't have.
+MODEL_COLS = (*SCORING_MART_COLS, "pv")
 
 
 class ScoringRun:
@@ -57,7 +57,7 @@ class ScoringRun:
     @cached_property
     def contact_days(self) -> DataFrame:
         dt_from, dt_to = self.cfg.window_dt_range
-        return communication.contact_days(
+        found = communication.contact_days(
             self.src,
             self.cohort,
             self.profile.select("cust_id", "tel_num"),
@@ -66,6 +66,8 @@ class ScoringRun:
             self.cfg.order_snapshot,
             self.cfg.calls_order_start,
         )
+        # A record can arrive in the window and still be of an earlier day.
+        return found.where(F.col("comm_date").between(self.cfg.window_start, self.cfg.window_end))
 
     @cached_property
     def contact(self) -> DataFrame:
@@ -82,14 +84,18 @@ class ScoringRun:
         )
 
     def mart(self) -> DataFrame:
-        """The scoring table: profile, order history, behaviour; staff, distributors, scalpers excluded."""
+        """The 31-column scoring table."""
+        return self.model_inputs().select(*SCORING_MART_COLS)
+
+    def model_inputs(self) -> DataFrame:
+        """What the model reads: profile, order history, behaviour; staff, distributors, scalpers excluded."""
         prof = self.profile.where(
             (F.col("is_inside_staff") == 0) & (F.col("is_distribution") == 0) & (F.col("is_scalper") == 0)
         )
         hist = self.history()
         joined = prof.join(hist, "cust_id", "left").join(self.behaviour(), "cust_id", "left")
         out = []
-        for c in SCORING_MART_COLS + EXTRA_MODEL_COLS:
+        for c in MODEL_COLS:
             if c in ("executed_orders_count", "complaint_orders_count"):
                 out.append(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c))
             else:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from journey.functions.joins import bounded_broadcast
 
 NESTED = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 INNER = T.MapType(T.StringType(), T.StringType())
@@ -34,7 +33,6 @@ def parse_city_script(spark: SparkSession, path: str) -> DataFrame:
 
 def canonical_provinces(lookup: DataFrame, names: DataFrame) -> DataFrame:
     """Replace short province names by full names from a (short, full) table; unknown names stay."""
-    names = bounded_broadcast(names)
     return lookup.join(names, lookup["province"] == names["short"], "left").select(
         F.coalesce(names["full"], lookup["province"]).alias("province"), "city", "position"
     )
@@ -67,4 +65,4 @@ def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city
     """Attach the province of each row's city (trailing 市 ignored); rows whose city is not listed are dropped."""
     names = lookup.select(F.regexp_replace("city", "市$", "").alias("_city"), "province").distinct()
     keyed = cities.withColumn("_city", F.regexp_replace(F.col(city_col), "市$", ""))
-    return keyed.join(bounded_broadcast(names), "_city").drop("_city")
+    return keyed.join(names, "_city").drop("_city")

@@ -2,8 +2,9 @@
 
 Raw rows are read with a declared schema (no inference over a large folder). Each row gets a reason
 when it fails validation; failing rows go to a quarantine table with that reason, clean rows are
-de-duplicated and written partitioned by ``dt``. Both writes use dynamic partition overwrite, so a
-rerun of one day replaces that day's partitions only and leaves the others untouched.
+de-duplicated and written partitioned by ``dt``. Both writes replace exactly the days of the input: days
+with rows by dynamic partition overwrite, days that have none left by an empty partition. Other days stay
+untouched. Times carry no zone, so a view's day doesn't depend on the session.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from journey.functions.columns import visitor_id
 PAGE_VIEW_SCHEMA = T.StructType(
     [
         T.StructField("vt_mapuid", T.StringType()),
-        T.StructField("operate_time", T.TimestampType()),
+        T.StructField("operate_time", T.TimestampNTZType()),
         T.StructField("product_id", T.LongType()),
         T.StructField("residence_time", T.LongType()),
         T.StructField("visitor_trace", T.StringType()),
@@ -29,7 +30,7 @@ PAGE_VIEW_SCHEMA = T.StructType(
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("cust_id", T.LongType()),
-        T.StructField("operate_time", T.TimestampType()),
+        T.StructField("operate_time", T.TimestampNTZType()),
         T.StructField("operate_date", T.DateType()),
         T.StructField("product_id", T.LongType()),
         T.StructField("residence_time", T.LongType()),
@@ -83,9 +84,13 @@ def ingest_page_views(
     raw = spark.read.schema(PAGE_VIEW_SCHEMA).parquet(raw_path)
     if days is not None:
         raw = raw.where(F.col("dt").isin(*days))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    clean_views(raw).write.mode("overwrite").options(**writer_opts).partitionBy("dt").parquet(clean_path)
-    quarantined_views(raw).write.mode("overwrite").options(**writer_opts).partitionBy("dt").parquet(quarantine_path)
+    bad = rejection_reason().isNotNull()
+    counts = raw.groupBy("dt").agg(F.count_if(~bad).alias("clean"), F.count_if(bad).alias("bad")).collect()
+    asked = set(days or ())
+    for rows, path, kind in ((clean_views(raw), clean_path, "clean"), (quarantined_views(raw), quarantine_path, "bad")):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+        for day in sorted((asked | {r["dt"] for r in counts}) - {r["dt"] for r in counts if r[kind]}):
+            rows.drop("dt").limit(0).write.mode("overwrite").parquet(f"{path}/dt={day}")
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
     if days is not None:
         clean = clean.where(F.col("dt").isin(*days))

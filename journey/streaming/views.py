@@ -1,21 +1,20 @@
 """Running per-customer daily view counts from the page-view feed, as a Structured Streaming job.
 
 The feed folder receives one set of parquet files per day partition; the stream reads it file by
-file in arrival order. Exact repeated rows are dropped with event-time de-duplication, whose state
-is evicted once the watermark (``lateness`` behind the newest view time seen) passes, so state stays
-bounded while views that arrive days late still count toward their view day.
-
-Each micro-batch is turned into additive rows per (customer, view day, route) and written under the
-batch's own partition (view day, batch id) with dynamic overwrite; the result rows of the view days
-that the batch touched are then recomputed from those deltas and overwritten in place. A replayed
-batch rewrites the same partitions with the same rows, so a restart from the checkpoint never
-double counts.
+file in arrival order. It keeps no state in memory and has no watermark: a view counts toward its day
+however late it arrives, and one wrong time in the future makes no other view late.
+
+Each micro-batch writes its distinct member views under its own partition (view day, batch id) with
+dynamic overwrite. The result rows of the view days that the batch touched are then recomputed from all
+batches, where exact repeats count once, and overwritten in place. A replayed batch rewrites the same
+partitions with the same rows, so a restart from the checkpoint never double counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from journey.functions.columns import visitor_id
 from journey.sources.ingest import PAGE_VIEW_SCHEMA
@@ -23,50 +22,37 @@ from journey.sources.ingest import PAGE_VIEW_SCHEMA
 RAW_COLS = [f.name for f in PAGE_VIEW_SCHEMA.fields]
 
 
-def view_rows(stream: DataFrame, lateness: str) -> DataFrame:
-    """Member views of the feed with exact repeats dropped inside the watermark."""
-    deduped = stream.withWatermark("operate_time", lateness).dropDuplicates(RAW_COLS)
-    return deduped.select(
-        visitor_id(F.col("vt_mapuid")).alias("cust_id"),
-        F.to_date("operate_time").alias("view_date"),
-        "product_id",
-        "residence_time",
-    ).where(F.col("cust_id").isNotNull())
+def view_rows(views: DataFrame) -> DataFrame:
+    """Distinct views of members, all raw columns kept so that repeats in other batches can be told."""
+    named = views.withColumn("cust_id", visitor_id(F.col("vt_mapuid"))).withColumn("view_date", F.to_date("operate_time"))
+    return named.where(F.col("cust_id").isNotNull() & F.col("view_date").isNotNull()).distinct()
 
 
-def batch_deltas(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.groupBy("cust_id", "view_date", "product_id").agg(
+def daily_totals(views: DataFrame) -> DataFrame:
+    """(cust_id, view_date, views, view_seconds, products), each distinct view counted once."""
+    return views.select("cust_id", "view_date", *RAW_COLS).distinct().groupBy("cust_id", "view_date").agg(
         F.count(F.lit(1)).alias("views"),
-        F.sum("residence_time").alias("seconds"),
-        F.count("residence_time").alias("seconds_n"),
-    ).withColumn("batch_id", F.lit(batch_id))
-
-
-def daily_totals(deltas: DataFrame) -> DataFrame:
-    """(cust_id, view_date, views, view_seconds, products) from additive delta rows."""
-    return deltas.groupBy("cust_id", "view_date").agg(
-        F.sum("views").alias("views"),
-        F.when(F.sum("seconds_n") > 0, F.sum("seconds")).alias("view_seconds"),
+        F.sum("residence_time").alias("view_seconds"),
         F.countDistinct("product_id").alias("products"),
     )
 
 
 def _apply_batch(spark: SparkSession, out_dir: str):
-    deltas_path = f"{out_dir}/_deltas"
+    views_path = f"{out_dir}/_views"
     result_path = f"{out_dir}/daily_views"
+    kept = StructType([*PAGE_VIEW_SCHEMA.fields, *StructType.fromDDL("cust_id bigint, view_date date, batch_id bigint").fields])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch_deltas(batch, batch_id).cache()
-        days = [r["view_date"] for r in deltas.select("view_date").distinct().collect()]
+        rows = view_rows(batch)
+        days = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
         if days:
-            deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "view_date", "batch_id"
-            ).parquet(deltas_path)
-            touched = spark.read.parquet(deltas_path).where(F.col("view_date").isin(*days))
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("view_date", "batch_id").parquet(views_path)
+            touched = spark.read.schema(kept).parquet(views_path).where(F.col("view_date").isin(*days))
             daily_totals(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "view_date"
             ).parquet(result_path)
-        deltas.unpersist()
 
     return apply
 
@@ -76,7 +62,6 @@ def run_daily_views(
     feed_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "7 days",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Process every file now in the feed (resuming from the checkpoint) and return the result table."""
@@ -86,8 +71,7 @@ def run_daily_views(
         .parquet(feed_dir)
     )
     query = (
-        view_rows(stream, lateness)
-        .writeStream.foreachBatch(_apply_batch(spark, out_dir.rstrip("/")))
+        stream.writeStream.foreachBatch(_apply_batch(spark, out_dir.rstrip("/")))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
