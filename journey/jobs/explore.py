@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from journey import config as C
 from journey.functions.columns import visitor_id
 from journey.operators import explore
-from journey.operators.orders import executed, route_pair_class
+from journey.operators.orders import executed, latest_orders, main_direct_sale, route_pair_class
 from journey.plans.training import TrainingRun
 from journey.sources.tables import Sources
 
@@ -118,10 +118,9 @@ def repeat_conversion_gap(spark: SparkSession, folder: str) -> DataFrame:
     Every order counts in its latest state. A customer's first conversion has no row.
     """
     src = Sources(spark, folder)
-    latest = src.tour_orders.groupBy("order_id").agg(F.max_by(F.struct(*src.tour_orders.columns), "dt").alias("row")).select("row.*")
-    main = (F.col("valid_flag") == 1) & (F.col("is_sub") == 0) & F.col("distribution_flag").isin(*C.DIRECT_SALES)
     converted = (
-        latest.where(main & executed() & F.col("sign_date").isNotNull())
+        latest_orders(src.tour_orders)
+        .where(main_direct_sale() & executed() & F.col("sign_date").isNotNull())
         .join(src.cust_attrs.select("cust_id"), "cust_id", "left_semi")
         .join(route_pair_class(src.route_products), ["route_id", "book_city"])
         .where(F.col("producttype_class_name") == C.VACATION)

@@ -95,7 +95,7 @@ def browse_detail(
         "visitor_trace",
         "lowest_price",
         "producttype_class_name",
-        F.when(F.col("operate_date").isNotNull(), F.col("collect_coupons_status")).alias("collect_coupons_status"),
+        F.coalesce("collect_coupons_status", F.lit(0)).alias("collect_coupons_status"),
     )
 
 

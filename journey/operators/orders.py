@@ -55,14 +55,14 @@ def executed():
     )
 
 
+def main_direct_sale():
+    """Valid main orders, not parts of one, that were sold directly."""
+    return (F.col("valid_flag") == 1) & (F.col("is_sub") == 0) & F.col("distribution_flag").isin(*C.DIRECT_SALES)
+
+
 def qualifying(create_from: dt.date, create_to: dt.date | None = None):
     """Valid direct-sale main orders created in [create_from, create_to)."""
-    cond = (
-        (F.col("create_time") >= F.lit(dt.datetime.combine(create_from, dt.time())))
-        & (F.col("valid_flag") == 1)
-        & (F.col("is_sub") == 0)
-        & F.col("distribution_flag").isin(*C.DIRECT_SALES)
-    )
+    cond = (F.col("create_time") >= F.lit(dt.datetime.combine(create_from, dt.time()))) & main_direct_sale()
     if create_to is not None:
         cond = cond & (F.col("create_time") < F.lit(dt.datetime.combine(create_to, dt.time())))
     return cond
@@ -73,6 +73,12 @@ def snapshot(tour_orders: DataFrame, dt_value: str) -> DataFrame:
     return tour_orders.where(F.col("dt") == dt_value).dropDuplicates(["order_id"])
 
 
+def latest_orders(tour_orders: DataFrame) -> DataFrame:
+    """Each order once, as its newest snapshot holds it."""
+    newest = F.max_by(F.struct(*tour_orders.columns), "dt").alias("row")
+    return tour_orders.groupBy("order_id").agg(newest).select("row.*")
+
+
 def order_base(src: Sources, cfg: C.TrainingConfig = C.TrainingConfig()) -> DataFrame:
     """Qualifying July orders of registered customers with conversion date, flag and class."""
     orders = snapshot(src.tour_orders.where(qualifying(cfg.order_start)), cfg.snapshot)
@@ -181,6 +187,8 @@ def profile_nulls(df: DataFrame) -> DataFrame:
 __all__ = [
     "cohort_ids",
     "executed",
+    "latest_orders",
+    "main_direct_sale",
     "order_base",
     "order_history",
     "profile_nulls",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journey.operators.orders import latest_orders
 from journey.session import read_if_there
 
 
@@ -40,8 +41,7 @@ def merge_snapshots(spark: SparkSession, tour_orders: DataFrame, state_dir: str)
     pending = tour_orders.where(F.col("dt") > done[-1]) if done else tour_orders
     days = sorted(r["dt"] for r in pending.select("dt").distinct().collect())
     if days:
-        newest = pending.groupBy("order_id").agg(F.max_by(F.struct(*tour_orders.columns), "dt").alias("row")).select("row.*")
-        upsert(current_state(spark, state_dir), newest).write.mode("overwrite").parquet(f"{state_dir}/state_dt={days[-1]}")
+        upsert(current_state(spark, state_dir), latest_orders(pending)).write.mode("overwrite").parquet(f"{state_dir}/state_dt={days[-1]}")
         spark.createDataFrame([(day,) for day in days], "dt string").write.mode("append").parquet(f"{state_dir}/_applied")
     state = current_state(spark, state_dir)
     return tour_orders.limit(0) if state is None else state.select(*tour_orders.columns)
