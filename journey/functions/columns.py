@@ -19,6 +19,11 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def city_name(c: Column) -> Column:
+    """A city's name without one trailing 市."""
+    return F.regexp_replace(c, r"市\z", "")
+
+
 def visitor_id(c: Column) -> Column:
     """Customer id of a page-view visitor: trimmed text read as a whole number, else null.
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.functions.columns import visitor_id
+from journey.functions.columns import city_name, visitor_id
 from journey.operators import explore
 from journey.operators.orders import executed, latest_orders, main_direct_sale, route_pair_class
-from journey.plans.training import TrainingRun
+from journey.plans.training import TrainingRun, materialise
+from journey.session import run_dir
+from journey.sources.citylist import province_of_city, read_city_lookup, write_city_lookup
 from journey.sources.tables import Sources
 
 BROWSE_VARS = ("pv", "browsing_time", "browsing_days", "lowest_price_avg")
@@ -87,6 +89,20 @@ def province_canonical(spark: SparkSession, folder: str) -> DataFrame:
     return explore.province_canonical(Sources(spark, folder).city_keys)
 
 
+def city_name_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Province of each July customer by city name, also where the city key is unknown.
+
+    The lookup is written as a text file and read back; customers per province are written beside it.
+    """
+    run, path = _run(spark, folder), run_dir(spark, "city_lookup")
+    write_city_lookup(explore.province_cities(run.src.profile_features, run.src.city_keys), path)
+    lookup = read_city_lookup(spark, path)
+    cities = run.profile.where(F.col("user_city").isNotNull()).select("cust_id", city_name(F.col("user_city")).alias("city"))
+    found = materialise(province_of_city(cities, lookup, how="left"), "customer_provinces")
+    materialise(explore.customers_per_province(found, lookup), "customers_per_province")
+    return found
+
+
 def approx_route_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct member visitors and views per viewed route and day."""
     pv = Sources(spark, folder).page_views.select(

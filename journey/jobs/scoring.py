@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from journey.operators import cohort
 from journey.plans.scoring import ScoringRun
+from journey.plans.training import materialise
+from journey.session import run_dir
+from journey.sources.exports import read_tsv_export, write_tsv_export
 from journey.sources.tables import Sources
 
 
@@ -56,3 +59,16 @@ def scoring_mart(spark: SparkSession, folder: str) -> DataFrame:
 def next_day_label(spark: SparkSession, folder: str) -> DataFrame:
     """Per scored customer, converted vacation orders on the score day."""
     return _run(spark, folder).labels()
+
+
+def scored_customer_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Profiles and next-day labels of the scored customers, as text exports for analysts, read back and joined.
+
+    ``out`` defaults to a new folder; in a given one a rerun replaces both exports.
+    """
+    run, out = _run(spark, folder), out or run_dir(spark, "scored_customers")
+    labels = materialise(run.labels(), "next_day_labels")
+    profiles = run.profile.join(labels.select("cust_id"), "cust_id", "left_semi")
+    write_tsv_export(profiles, f"{out}/profiles")
+    write_tsv_export(labels, f"{out}/labels")
+    return read_tsv_export(spark, f"{out}/profiles", profiles.schema).join(read_tsv_export(spark, f"{out}/labels", labels.schema), "cust_id")

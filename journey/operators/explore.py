@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.functions.columns import count_if, strip_ws
+from journey.functions.columns import city_name, count_if, strip_ws
 
 
 
@@ -174,7 +174,7 @@ def customer_city(profile_features: DataFrame, ids: DataFrame) -> DataFrame:
     )
     return rows.groupBy(F.col("user_id").alias("cust_id")).agg(
         F.min("feature_value").alias("city_key"),
-        F.min(F.regexp_replace("feature_name", "市$", "")).alias("city"),
+        F.min(city_name(F.col("feature_name"))).alias("city"),
     )
 
 
@@ -285,3 +285,19 @@ def outbound_model_effect(outbound_effect: DataFrame, cust_attrs: DataFrame, dt_
         "type", "calls", "converted", (F.col("converted") / F.col("calls")).alias("conversion_rate"), "signed_amount",
         "customers",
     )
+
+
+def province_cities(profile_features: DataFrame, city_keys: DataFrame) -> DataFrame:
+    """``province, city, position``: names of cities whose key has a province, under its canonical name."""
+    provinces = province_canonical(city_keys).withColumnRenamed("raw_name", "parent_province_name")
+    keys = city_keys.join(provinces, "parent_province_name").select("city_key", F.col("canonical").alias("province")).distinct()
+    named = profile_features.where(F.col("three_class_name") == C.ATTR_CITY).select(
+        city_name(F.col("feature_name")).alias("city"), F.col("feature_value").alias("city_key")
+    )
+    return named.distinct().join(keys, "city_key").select("province", "city", F.lit(0).alias("position")).distinct()
+
+
+def customers_per_province(customers: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Number of customers in each province of a lookup, zero where none."""
+    counts = customers.groupBy("province").agg(F.count(F.lit(1)).alias("n"))
+    return lookup.select("province").distinct().join(counts, "province", "left").select("province", F.coalesce("n", F.lit(0)).alias("customers"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from journey.functions.columns import city_name
 
 NESTED = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 INNER = T.MapType(T.StringType(), T.StringType())
@@ -41,6 +42,20 @@ def canonical_provinces(lookup: DataFrame, names: DataFrame) -> DataFrame:
 # Separators of the lookup text file: province and cities, and city from city (a full-width comma).
 PROVINCE_SEP = "_"
 CITY_SEP = "，"
+# How names write the characters that would break a line of the lookup file apart. The percent sign comes first.
+ESCAPES = (("%", "%25"), (PROVINCE_SEP, "%5F"), (CITY_SEP, "%EF%BC%8C"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _escaped(name):
+    for char, code in ESCAPES:
+        name = F.replace(name, F.lit(char), F.lit(code))
+    return name
+
+
+def _plain(name):
+    for char, code in reversed(ESCAPES):
+        name = F.replace(name, F.lit(code), F.lit(char))
+    return name
 
 
 def write_city_lookup(lookup: DataFrame, path: str) -> None:
@@ -48,21 +63,23 @@ def write_city_lookup(lookup: DataFrame, path: str) -> None:
     lines = lookup.groupBy("province").agg(
         F.array_sort(F.collect_list(F.struct("position", "city"))).alias("cities")
     )
-    text = F.concat(F.col("province"), F.lit(PROVINCE_SEP), F.array_join(F.col("cities.city"), CITY_SEP))
+    text = F.concat(_escaped(F.col("province")), F.lit(PROVINCE_SEP), F.array_join(F.transform("cities.city", _escaped), CITY_SEP))
     lines.select(text.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_city_lookup(spark: SparkSession, path: str) -> DataFrame:
     """(province, city, position) rows from a lookup text file written by ``write_city_lookup``."""
     parts = F.split(F.col("value"), PROVINCE_SEP, 2)
-    lines = spark.read.text(path).where(F.col("value").contains(PROVINCE_SEP))
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains(PROVINCE_SEP))
     return lines.select(
-        parts.getItem(0).alias("province"), F.posexplode(F.split(parts.getItem(1), CITY_SEP)).alias("position", "city")
-    ).select("province", "city", "position")
+        _plain(parts.getItem(0)).alias("province"), F.posexplode(F.split(parts.getItem(1), CITY_SEP)).alias("position", "city")
+    ).select("province", _plain(F.col("city")).alias("city"), "position")
+
 
+def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city", how: str = "inner") -> DataFrame:
+    """Attach the province of each row's city (trailing 市 ignored), the smallest name if several list it.
 
-def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city") -> DataFrame:
-    """Attach the province of each row's city (trailing 市 ignored); rows whose city is not listed are dropped."""
-    names = lookup.select(F.regexp_replace("city", "市$", "").alias("_city"), "province").distinct()
-    keyed = cities.withColumn("_city", F.regexp_replace(F.col(city_col), "市$", ""))
-    return keyed.join(names, "_city").drop("_city")
+    Rows whose city is not listed are dropped, or have a null province with ``how="left"``.
+    """
+    names = lookup.groupBy(city_name(F.col("city")).alias("_city")).agg(F.min("province").alias("province"))
+    return cities.withColumn("_city", city_name(F.col(city_col))).join(names, "_city", how).drop("_city")

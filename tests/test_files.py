@@ -1,6 +1,7 @@
 """Round trips of the text formats: tab-separated UTF-16 exports and the province-to-city lookup file."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import types as T
 
@@ -11,6 +12,10 @@ def key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
+# Made-up field contents that delimited text easily changes, then random mixtures of such characters.
+ODD_TEXTS = ["", " ", " a ", "\\", "\\N", "\\\\N", "\\\\", "007", '"', '""', '"a"', 'a"b', "a\r\nb", "\r", "\n", "\t", "#x", "null", "\U0001f600", "\ufeff", "，_%0A"]
+ODD_TEXTS += ["".join(random.Random(k).choices('\\N"\t\r\n a#\U0001f600', k=6)) for k in range(200)]
+
 SCHEMA = T.StructType(
     [
         T.StructField("cust_id", T.LongType()),
@@ -30,15 +35,14 @@ def test_tsv_export_round_trip_is_exact(spark, scratch):
         (3, None, 'quote " and\nnew line', 1e-9, dt.date(2023, 7, 1)),
         (4, "女", "跟团游，自驾", -3.5, dt.date(2023, 8, 9)),
         (None, "", None, 0.0, dt.date(2023, 8, 9)),
+        *[(k, "x", text, 1.0, None) for k, text in enumerate(ODD_TEXTS)],
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     path = f"{scratch}/export"
     write_tsv_export(df, path)
     back = read_tsv_export(spark, path, SCHEMA)
     got = sorted((tuple(r) for r in back.collect()), key=key)
-    # An empty string and a null are one and the same in delimited text.
-    want = sorted((tuple(None if v == "" else v for v in r) for r in rows), key=key)
-    assert got == want
+    assert got == sorted(rows, key=key)
 
 
 def test_city_lookup_file_round_trip(spark, scratch):
@@ -50,6 +54,11 @@ def test_city_lookup_file_round_trip(spark, scratch):
     back = read_city_lookup(spark, path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
+    # Made-up names that hold the file's own separators.
+    odd = [("a_b%", x, 0) for x in ["x，y", "x\ny", "\r", "%0A", "_", "%25", ""]]
+    write_city_lookup(spark.createDataFrame(odd, lookup.schema), f"{scratch}/odd")
+    assert {r[:2] for r in map(tuple, read_city_lookup(spark, f"{scratch}/odd").collect())} == {r[:2] for r in odd}
+
     people = spark.createDataFrame([(1, "无锡市"), (2, "杭州"), (3, "上海市"), (4, None)], "cust_id int, city string")
     got = {r["cust_id"]: r["province"] for r in province_of_city(people, back).collect()}
     assert got == {1: "江苏省", 2: "浙江省"}
