@@ -13,7 +13,7 @@ UNITS = (
     "inch", "inches", "foot", "feet", "mile", "miles", "meter", "meters", "gram", "grams", "pound", "pounds", "liter", "liters",
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years",
     "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degree", "degrees",
-)
+)
 
 # Marks before a word that open a typed slot. They are control characters, which tokens never hold.
 _NUMBER, _UNIT, _NAME = "\x01", "\x02", "\x03"

@@ -17,7 +17,7 @@ STOP_WORDS = (
     "de", "la", "le", "et", "les", "des", "en", "un", "une", "du", "que", "est", "pour", "dans", "qui", "par",
     "der", "die", "und", "den", "von", "zu", "das", "mit", "des", "im", "für", "ist", "ein", "auf", "dem",
     "el", "los", "las", "se", "del", "por", "con", "no", "una", "su", "para", "es", "al", "y",
-)
+)
 
 
 @dataclass(frozen=True)
@@ -108,4 +108,4 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), F.array_compact(F.array(*broken)).alias("failed"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0))
+    ).withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0))

@@ -17,7 +17,7 @@ def made_up_texts(seed: int = 5) -> list[str | None]:
         None, "", " \n\t", "one", "ONE", "a b", "a b c", "A B C", long, long.upper(), long + " end", long, "x " + long,
         text(90) + " " + passage + " " + text(70), passage, text(30) + "\n" + passage + "\x0b" + text(20), passage[:-1],
         "same " * 300, "same same\n" * 80, text(9000), " ", "é" * 5000, "#$% <b> & |" * 9, *[text(n) for n in (49, 50, 51, 120)],
-    ]
+    ]
 
 
 @pytest.fixture

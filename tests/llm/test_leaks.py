@@ -30,7 +30,7 @@ def test_verbatim_and_other_values(spark):
         ITEMS[0][1].replace("120 km", "90 miles").replace("2 hours", "3 hours").replace("5 hours", "7 hours").replace("Lisbon", "Turin"),
         "If Tom buys 3 apples the shop is happy. How many pieces of fruit are there? Nobody knows.",
         None, "", " ", "too short", ITEMS[0][1].replace(" ", " ** ").replace("?", "!!"),
-    ]
+    ]
     got = found(spark, texts)
     assert set(got) == {(0, 2), (1, 2), (3, 1), (9, 1)}
     assert got[0, 2] == 0 and got[1, 2] == 3 and got[3, 1] >= 4 and got[9, 1] == 0

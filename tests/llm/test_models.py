@@ -49,7 +49,7 @@ def test_url_verdicts(spark, data_dir):
     urls = [
         None, "", "no scheme", "http://", "HTTP://A.Example.ORG/es/1?x=://b", "https://example.org/en/12", "https://example.org", "http://x.com/de",
         "http://m.x.com/de/", "http://y.com/de?page=2", "http://old.net/a", "http://older.net/b", "http://free.net/c", "http://z.net/d#top", "http://z.net/d",
-    ]
+    ]
     html = {10: '<link href="http://shop.com/de/5" rel="canonical">', 12: "<meta http-equiv='refresh' content='0; url=http://ok.org/x'>"}
     rows = [(i, u, html.get(i), "x") for i, u in enumerate(urls)]
     pages = spark.createDataFrame([*rows, rows[5]], "page_id long, url string, html string, node string")
