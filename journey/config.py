@@ -85,6 +85,8 @@ class ScoringConfig:
     lookback_days: int = 15
     snapshot: str | None = None
     call_order_start: dt.date | None = None
+    # Leave out signatures and complaints from the score date on, which a later snapshot also holds.
+    as_known_then: bool = False
 
     @property
     def active_date(self) -> dt.date:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.operators.cohort import next_day_label
+from journey.operators.cohort import label_scores, next_day_label
 from journey.plans import model as M
 from journey.plans import prep, stats
 from journey.plans.scoring import ScoringRun
 from journey.plans.select import LogitSelector
-from journey.plans.training import TrainingRun
+from journey.plans.training import TrainingRun, materialise
 from journey.session import read_if_there, run_dir, shared_dir
 from journey.sources.tables import TABLES, Sources
 
@@ -179,6 +179,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, folder: str, cfg: C.ScoringConfig = C.ScoringConfig()):
+    """The scoring run of one day, and its scores by the stored model."""
     scoring = ScoringRun(Sources(spark, folder), cfg)
     return scoring, M.score_rows(spark, scoring.model_inputs(), trained(spark, folder)[0])
 
@@ -194,9 +195,7 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_scores(scores: DataFrame, cfg: C.ScoringConfig, path: str) -> None:
     """Write one scoring day; a rerun of the day replaces that day's partition only."""
-    scores.withColumn("score_date", F.lit(cfg.score_date)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("score_date").parquet(path)
+    scores.write.mode("overwrite").parquet(f"{path}/score_date={cfg.score_date}")
 
 
 def next_day_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,3 +225,31 @@ def daily_scoring_run(spark: SparkSession, folder: str, run_date: dt.date | None
     past = stored.where(F.col("score_date") == F.lit(before))
     labels = next_day_label(src, past, C.ScoringConfig(score_date=before, snapshot=newest))
     return now.unionByName(past.join(labels, "cust_id"), allowMissingColumns=True)
+
+
+def scoring_backtest(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 8, 1), last: dt.date = dt.date(2023, 8, 10), out: str | None = None
+) -> DataFrame:
+    """The daily scoring job for every day from ``first`` to ``last``, with what the customers did on that day.
+
+    Each day uses only what was known before it, and the one stored model, so a day's rows don't depend on which other days
+    run. Scores are stored by run date in ``out``, by default a new folder. The confusion matrix and the area under
+    the ROC curve of each date are written as a table.
+    """
+    src, out = Sources(spark, folder), out or run_dir(spark, "backtest")
+    newest = src.tour_orders.agg(F.max("dt")).first()[0]
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    for day in days:
+        cfg = C.ScoringConfig(score_date=day, snapshot=newest, as_known_then=True)
+        write_scores(_scores(spark, folder, cfg)[1], cfg, out)
+    stored = spark.read.parquet(out).where(F.col("score_date").between(F.lit(first), F.lit(last)))
+    found = materialise(label_scores(src, stored, first, last, newest).withColumnRenamed("score_date", "run_date"), "labelled_scores")
+    materialise(M.daily_evaluation(found.withColumnRenamed("cust_executed_flag", "y"), "run_date"), "backtest_report")
+    return found.select("run_date", "cust_id", "probability", "prediction", "cust_executed_flag", "executed_count")
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model input, how differently it is distributed among scored customers and training orders."""
+    m, scored = _model(spark, folder), ScoringRun(Sources(spark, folder)).model_inputs()
+    plain = lambda rows: prep.one_hot(prep.impute(rows, m.stats.price_mean), keep=prep.FEATURES)
+    return stats.drift(plain(m.rows), plain(prep.coded_categories(scored, star_col="cust_level")), m.features)

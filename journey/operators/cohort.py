@@ -59,12 +59,16 @@ def daily_active_customers(src) -> DataFrame:
 
 def pit_history(src, cohort: DataFrame, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:
     """Per active customer with recent orders: converted orders and complaints in the window."""
+    signed, complained = executed(), F.col("complaint_flag")
+    if cfg.as_known_then:
+        later = lambda day: F.coalesce(F.to_date(day) >= F.lit(cfg.score_date), F.lit(False))
+        signed, complained = signed & ~later("sign_date"), F.when(~later("complaint_time"), complained)
     orders = snapshot(
         src.tour_orders.where(qualifying(cfg.window_start, cfg.score_date)), cfg.order_snapshot
     ).join(cohort.select("cust_id"), "cust_id", "left_semi")
     return orders.groupBy("cust_id").agg(
-        count_if(executed()).alias("executed_orders_count"),
-        F.coalesce(F.sum("complaint_flag"), F.lit(0)).cast("bigint").alias("complaint_orders_count"),
+        count_if(signed).alias("executed_orders_count"),
+        F.coalesce(F.sum(complained), F.lit(0)).cast("bigint").alias("complaint_orders_count"),
     )
 
 
@@ -76,18 +80,24 @@ def scored_customers(cohort: DataFrame, cust_attrs: DataFrame) -> DataFrame:
     return cohort.select("cust_id").join(ok, "cust_id", "left_semi")
 
 
-def next_day_label(src, scored: DataFrame, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:
-    """Per scored customer: converted vacation orders created on the score day, and a 0/1 flag."""
-    orders = snapshot(src.tour_orders.where(qualifying(cfg.score_date, cfg.score_date + dt.timedelta(days=1))), cfg.order_snapshot)
+def label_scores(src, scored: DataFrame, first: dt.date, last: dt.date, order_snapshot: str) -> DataFrame:
+    """Rows of ``scored`` (``cust_id``, ``score_date``) with the vacation orders converted among those created that day."""
+    orders = snapshot(src.tour_orders.where(qualifying(first, last + dt.timedelta(days=1))), order_snapshot)
     classes = route_pair_class(src.route_products)
     conv = (
         orders.join(classes, ["route_id", "book_city"], "left")
         .where(executed() & (F.col("producttype_class_name") == C.VACATION))
-        .groupBy("cust_id")
+        .groupBy("cust_id", F.to_date("create_time").alias("score_date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return scored.select("cust_id").join(conv, "cust_id", "left").select(
-        "cust_id",
+    return scored.join(conv, ["cust_id", "score_date"], "left").select(
+        *scored.columns,
         F.when(F.col("n") > 0, 1).otherwise(0).alias("cust_executed_flag"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("executed_count"),
     )
+
+
+def next_day_label(src, scored: DataFrame, cfg: C.ScoringConfig = C.ScoringConfig()) -> DataFrame:
+    """Per scored customer: converted vacation orders created on the score day, and a 0/1 flag."""
+    dated = scored.select("cust_id", F.lit(cfg.score_date).alias("score_date"))
+    return label_scores(src, dated, cfg.score_date, cfg.score_date, cfg.order_snapshot).drop("score_date")

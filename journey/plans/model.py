@@ -16,10 +16,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from journey.functions.columns import count_if
 from journey.plans import prep
 from journey.plans.training import TrainingRun, materialise
 
@@ -288,6 +289,23 @@ def auc_score(pred: DataFrame, label: str = "y", score: str = "probability") ->
     return spark.createDataFrame([(auc, n_pos, n_neg)], "auc double, n_pos bigint, n_neg bigint")
 
 
+def daily_evaluation(pred: DataFrame, day: str, label: str = "y", score: str = "probability") -> DataFrame:
+    """Per day: the four cells of the confusion matrix and the ROC AUC, null if a class is absent.
+
+    The AUC is the share of (positive, negative) pairs that the scores put in order, ties counting half. Rows are counted
+    per distinct score first.
+    """
+    hit, real = F.col("prediction") == 1, F.col(label) == 1
+    by_score = pred.groupBy(day, score).agg(
+        count_if(real).alias("pos"), count_if(~real).alias("neg"), count_if(hit & real).alias("tp"), count_if(hit & ~real).alias("fp")
+    )
+    below = F.sum("neg").over(Window.partitionBy(day).orderBy(score)) - F.col("neg") / 2
+    days = by_score.withColumn("ordered", F.col("pos") * below).groupBy(day).agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "tp", "fp", "ordered")])
+    cells = {"fn": F.col("pos") - F.col("tp"), "tn": F.col("neg") - F.col("fp")}
+    auc = F.try_divide("ordered", F.col("pos") * F.col("neg"))
+    return days.withColumns(cells).select(day, "tn", "fp", "fn", "tp", auc.alias("auc"))
+
+
 def threshold_sweep(pred: DataFrame, steps: int = 20, label: str = "y", score: str = "probability") -> DataFrame:
     """Counts, precision and recall at thresholds k/steps for k = 1..steps-1, in one pass."""
     ts = [k / steps for k in range(1, steps)]
