@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from journey.functions.columns import count_if
 from journey.plans import prep
-from journey.plans.training import TrainingRun, materialise
+from journey.plans.training import TrainingRun, decision_days, materialise
 
 BUCKET_BITS = 16
 
@@ -33,16 +33,17 @@ def model_rows(run: TrainingRun) -> DataFrame:
         (F.col("is_inside_staff") == 0) & (F.col("is_distribution") == 0) & (F.col("is_scalper") == 0)
     ).select("cust_id", "cust_type", "sex", "age_group", "access_channel_cnt")
     hist = run.history.select("order_id", "executed_orders_count", "complaint_orders_count")
-    br = run.browse.drop("cust_id", "order_date", "browsing_flag", "first_operate_date")
-    co = run.contact.drop("cust_id", "executed_date", "executed_flag", "order_date", "comm_flag", "first_create_time")
-    dec = run.decision_time().select("order_id", "decision_time")
+    br = run.browse.drop("cust_id", "order_date", "browsing_flag")
+    co = run.contact.drop("cust_id", "executed_date", "executed_flag", "order_date", "comm_flag")
+    decided = decision_days(F.col("order_date"), F.col("first_operate_date"), F.col("first_create_time"))
     rows = (
-        run.base.select("cust_id", "order_id", "executed_flag", "star_level")
+        run.base.select("cust_id", "order_id", "executed_flag", "star_level", "order_date")
         .join(prof, "cust_id")
         .join(hist, "order_id", "left")
         .join(br, "order_id", "left")
         .join(co, "order_id", "left")
-        .join(dec, "order_id", "left")
+        .withColumn("decision_time", decided)
+        .drop("order_date", "first_operate_date", "first_create_time")
         .withColumn("y", F.when(F.col("executed_flag") == 1, 1).otherwise(0))
     )
     return prep.coded_categories(rows)
