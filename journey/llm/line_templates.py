@@ -75,13 +75,11 @@ def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
-def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", places: int = 3, share: float = 0.3
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", places: int = 3) -> DataFrame:
     """The documents without lines that are boilerplate, and with their number as ``n_dropped_lines``.
 
-    A template recurs if it stands between different neighbouring lines at least ``places`` times and in
-    ``share`` of all places where it stands. Its lines stay in the document with the smallest id and
+    A template recurs if it stands between at least ``places`` different pairs of neighbouring lines, however
+    often one of these places is copied. Its lines stay in the document with the smallest id and
     are dropped from all others. Lines that recur together with their neighbours belong to a copied
     document; removing those as a whole is left to near-duplicate removal.
 
@@ -95,10 +93,10 @@ def drop_recurring_lines(
     lines = written(texts.mapInArrow(_lines, "template long, around long, id long"), "lines")
     recurring = (
         lines.groupBy("template", "around")
-        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .agg(F.min("id").alias("id"))
         .groupBy("template")
-        .agg(F.count("*").alias("places"), F.sum("n").alias("n"), F.min("id").alias("first_id"))
-        .where((F.col("places") >= places) & (F.col("places") >= share * F.col("n")))
+        .agg(F.count("*").alias("places"), F.min("id").alias("first_id"))
+        .where(F.col("places") >= places)
         .select("template", "first_id")
     )
     marks = (

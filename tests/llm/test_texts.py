@@ -37,6 +37,19 @@ def test_recurring_lines_stay_once(spark, odd_docs):
     assert drop_recurring_lines(odd_docs).count() == odd_docs.count() and drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def kept_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_copies_do_not_hide_a_recurring_line(spark):
+    """One text with the line is copied far more often than the line stands in other texts."""
+    line = "All rights to this page are reserved by its owner"
+    own = [(f"{w} begins here", f"{w} ends here") for w in ("ash", "birch", "cedar", "elm", "fir")]
+    texts = [f"{a}\n{line}\n{b}" for a, b in own + [own[4]] * 40]
+    assert kept_texts(spark, texts) == [texts[0], *[t.replace(f"{line}\n", "") for t in texts[1:]]]
+
+
 def test_encoding_equals_library_and_spans_tile_the_text(spark, odd_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     source = {(r.doc_id, r.text or "") for r in odd_docs.collect()}
