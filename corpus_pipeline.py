@@ -28,8 +28,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps all documents, without lines whose template recurs among them."""
-    return drop_recurring_lines(docs).select(docs.columns)
+    """Keeps documents without lines whose template recurs among them, and one of each group of near duplicates.
+
+    Near duplicates go first: their lines would count as recurring, and what is left of them is no copy any more. The
+    next stage finds those that only differed in boilerplate.
+    """
+    different = written(without_near_duplicates(spark, docs, sf_dir), "different_documents")
+    return drop_recurring_lines(different).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

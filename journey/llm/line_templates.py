@@ -43,19 +43,16 @@ def templates(line: bytes, depth: int = 3, fields: int = 4) -> list[int]:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The templates of each line with a hash of the two lines around it."""
+    """The templates of each text with a hash of the text, which copies share whatever their blank lines."""
     for batch in batches:
-        found, around, ids = [], [], []
+        found, prints, ids = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            lines = [x for x in (text.as_py() or b"").split(b"\n") if x and not x.isspace()]
-            hashes = [xxhash.xxh64_intdigest(x) for x in [b"", *lines, b""]]
-            before = len(found)
-            for line, a, b in zip(lines, hashes, hashes[2:], strict=False):
-                own = templates(line)
-                found += own
-                around += [(3 * a + b) % 2**63] * len(own)
-            ids += [doc] * (len(found) - before)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, around, ids)], ["template", "around", "id"])
+            lines = [x for x in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if x]
+            own = {t for line in set(lines) for t in templates(line)}
+            found += own
+            prints += [xxhash.xxh64_intdigest(b"\n".join(lines)) % 2**63] * len(own)
+            ids += [doc] * len(own)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, prints, ids)], ["template", "print", "id"])
 
 
 def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +72,13 @@ def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", places: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3) -> DataFrame:
     """The documents without lines that are boilerplate, and with their number as ``n_dropped_lines``.
 
-    A template recurs if it stands between at least ``places`` different pairs of neighbouring lines, however
-    often one of these places is copied. Its lines stay in the document with the smallest id and
-    are dropped from all others. Lines that recur together with their neighbours belong to a copied
-    document; removing those as a whole is left to near-duplicate removal.
+    A template recurs if at least ``least`` different texts hold it, however often each of them is copied. Its
+    lines stay in the document with the smallest id and are dropped from all others. What only copies of one
+    text hold is no boilerplate and stays. Near copies are different texts, so they lose the lines that they
+    share; to remove them as a whole, do so first.
 
     Counts are summed before the shuffle, so a line in a third of all documents is a few rows. All columns and
     rows stay, repeated ones included. Null, empty and blank texts are unchanged, as are texts without recurring
@@ -90,13 +87,13 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     texts = docs.select(order.alias("id"), F.col(text_col).cast("binary").alias("text"))
-    lines = written(texts.mapInArrow(_lines, "template long, around long, id long"), "lines")
+    lines = written(texts.mapInArrow(_lines, "template long, print long, id long"), "lines")
     recurring = (
-        lines.groupBy("template", "around")
+        lines.groupBy("template", "print")
         .agg(F.min("id").alias("id"))
         .groupBy("template")
-        .agg(F.count("*").alias("places"), F.min("id").alias("first_id"))
-        .where(F.col("places") >= places)
+        .agg(F.count("*").alias("texts"), F.min("id").alias("first_id"))
+        .where(F.col("texts") >= least)
         .select("template", "first_id")
     )
     marks = (

@@ -50,6 +50,14 @@ def test_copies_do_not_hide_a_recurring_line(spark):
     assert kept_texts(spark, texts) == [texts[0], *[t.replace(f"{line}\n", "") for t in texts[1:]]]
 
 
+def test_fixed_header_leaves_different_articles(spark):
+    """The inner lines of the header always have the same neighbours."""
+    header = "Garden news of the week\nHome | Plants | Tools\nWritten by people who love plants\nSubscribe to our letter\n"
+    articles = ["Ash trees grow slowly at first.", "Why does a birch need so much light?", "Cedar wood keeps moths away."]
+    copied = "A poem of two lines\nthat stands on many pages"
+    assert kept_texts(spark, [*(header + a for a in articles), *[copied] * 4]) == [header + articles[0], *articles[1:], *[copied] * 4]
+
+
 def test_encoding_equals_library_and_spans_tile_the_text(spark, odd_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     source = {(r.doc_id, r.text or "") for r in odd_docs.collect()}
