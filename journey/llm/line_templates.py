@@ -22,7 +22,8 @@ def templates(line: bytes, depth: int = 3, fields: int = 4) -> list[int]:
     words that hold a digit generalised. Below a leaf, the words that follow are cut into ``fields`` parts.
     One template keeps all of them, and one for each part leaves that part open, so lines that
     differ in one field, such as a name, share a template. Lines with fewer than two words for each part
-    have the first template alone.
+    leave single words open. The last two bits of a hash say how wide its template is: 0 to 3 for an open
+    word in a line of seven or more, six, five and four words.
     """
     words = line.split()
     if not words:
@@ -32,14 +33,12 @@ def templates(line: bytes, depth: int = 3, fields: int = 4) -> list[int]:
         words = [b"\0" if _DIGIT.search(w) else w for w in words]
     digest, rest = xxhash.xxh64_intdigest, words[depth:]
     path = digest(b"%d %b" % (len(words), b" ".join(words[:depth])))
-    if len(rest) < 2 * fields:
-        found = [path + digest(b" ".join(rest))]
-    else:
+    if len(rest) >= 2 * fields:
         cuts = [len(rest) * k // fields for k in range(fields + 1)]
-        parts = [(2 * k + 3) * digest(b" ".join(rest[a:b]), k) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-        whole = path + sum(parts)
-        found = [whole, *(whole - part + 1 + k for k, part in enumerate(parts))]
-    return [h % 2**63 for h in found]
+        rest = [b" ".join(rest[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    parts = [(2 * k + 3) * digest(part, k) for k, part in enumerate(rest)]
+    whole, width = path + sum(parts), max(0, 7 - len(words))
+    return [whole % 2**63 & ~3, *((whole - part + 4 * k + 4) % 2**63 & ~3 | width for k, part in enumerate(parts))]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +74,8 @@ def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3) -> DataFrame:
     """The documents without lines that are boilerplate, and with their number as ``n_dropped_lines``.
 
-    A template recurs if at least ``least`` different texts hold it, however often each of them is copied. Its
+    A template recurs if at least ``least`` different texts hold it, however often each of them is copied. One
+    with an open word in a line of six, five or four words needs two, four or eight times as many. Its
     lines stay in the document with the smallest id and are dropped from all others. What only copies of one
     text hold is no boilerplate and stays. Near copies are different texts, so they lose the lines that they
     share; to remove them as a whole, do so first.
@@ -93,7 +93,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min("id").alias("id"))
         .groupBy("template")
         .agg(F.count("*").alias("texts"), F.min("id").alias("first_id"))
-        .where(F.col("texts") >= least)
+        .where(F.col("texts") >= F.lit(least) * F.pow(F.lit(2), F.col("template").bitwiseAND(3)))
         .select("template", "first_id")
     )
     marks = (

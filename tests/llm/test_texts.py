@@ -58,6 +58,14 @@ def test_fixed_header_leaves_different_articles(spark):
     assert kept_texts(spark, [*(header + a for a in articles), *[copied] * 4]) == [header + articles[0], *articles[1:], *[copied] * 4]
 
 
+def test_short_lines_with_a_name(spark):
+    """The fewer words are fixed, the more texts it takes. Names and texts are made up for the test."""
+    names = ["Anna", "Ben", "Carla", "Dov", "Elif", "Finn"]
+    photo, rare = "Photo sent in by our reader {}", "It was a {}"
+    texts = [f"{n} has a first line\n{photo.format(n)}\n{rare.format(n)}" for n in names]
+    assert kept_texts(spark, texts) == [texts[0], *[t.replace(photo.format(n) + "\n", "") for t, n in zip(texts[1:], names[1:], strict=True)]]
+
+
 def test_encoding_equals_library_and_spans_tile_the_text(spark, odd_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     source = {(r.doc_id, r.text or "") for r in odd_docs.collect()}
