@@ -69,8 +69,9 @@ def benchmark_leaks(
 
     Numbers, units and names become typed placeholders, so a question with other values has the same
     template. An item is found if a document holds at least ``share`` of its template windows of
-    ``size`` words. Windows at one distance from the item's own count only if their slots agree: one value of
-    the item always stands for one value in the document, and the reverse. ``changed_slots`` is the least number
+    ``size`` words. Numbers and units may change freely, as new ones often coincide. Names have to agree among the
+    windows at one distance from the item's own: one name of the item always stands for one in the document, and the
+    reverse. Else only windows with unchanged names count. ``changed_slots`` is the least number
     of values that differ at such a place, so 0 is a verbatim copy.
 
     The windows of the benchmark are written first. Spark broadcasts that table if its files are small enough
@@ -88,15 +89,24 @@ def benchmark_leaks(
     # Spark tests the array of an inner explode before it unpacks it, which would compute all windows again.
     doc = docs.select(F.col(id_col).alias("doc_id"), F.explode_outer(_windows(_tokens(F.col(text_col)), size)).alias("w"))
     doc = doc.select("doc_id", F.col("w.hash").alias("hash"), F.col("w.place").alias("place"), F.col("w.slots").alias("slots"))
+    is_name = lambda p: p["a"].startswith(_NAME)
+    renamed = F.exists("pairs", lambda p: is_name(p) & (p["a"] != p["b"]))
     pairs = F.arrays_zip(F.split("given", " ").alias("a"), F.split("slots", " ").alias("b"))
     aligned = (
         doc.join(item, "hash")
+        .withColumn("pairs", pairs)
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(
+            F.collect_set("at").alias("places"),
+            F.collect_set(F.when(~renamed, F.col("at"))).alias("same_names"),
+            F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+        )
+        .withColumn("names", F.filter("pairs", is_name))
     )
-    one_to_one = (F.size(F.array_distinct("pairs.a")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.b")) == F.size("pairs"))
+    one_to_one = (F.size(F.array_distinct("names.a")) == F.size("names")) & (F.size(F.array_distinct("names.b")) == F.size("names"))
     return (
-        aligned.where(one_to_one)
+        aligned.withColumn("places", F.when(one_to_one, F.col("places")).otherwise(F.col("same_names")))
+        .where(F.size("places") > 0)
         .withColumn("changed", F.size(F.filter("pairs", lambda p: p["a"] != p["b"])))
         .groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"), F.min("changed").alias("changed_slots"))

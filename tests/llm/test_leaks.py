@@ -13,9 +13,9 @@ ITEMS = [
 ]
 
 
-def found(spark, texts):
+def found(spark, texts, questions=ITEMS):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id string, hash int")
-    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    items = spark.createDataFrame(questions, "item_id long, text string")
     return {(r.doc_id, r.item_id): r.changed_slots for r in benchmark_leaks(docs, items).collect()}
 
 
@@ -36,6 +36,13 @@ def test_verbatim_and_other_values(spark):
     assert got[0, 2] == 0 and got[1, 2] == 3 and got[3, 1] >= 4 and got[9, 1] == 0
 
 
+def test_new_numbers_may_coincide_or_part(spark):
+    """Two numbers became equal, two equal ones became different, and one of two equal ones changed."""
+    same = "A baker sells 7 rolls before noon and 7 cakes after it, so how many things did the shop sell that day?"
+    docs = [ITEMS[1][1].replace("3", "5").replace("4", "5"), same.replace("7 rolls", "8 rolls").replace("7 cakes", "9 cakes"), same.replace("7 cakes", "9 cakes")]
+    assert found(spark, docs, [*ITEMS, (6, same)]) == {(0, 2): 2, (1, 6): 2, (2, 6): 1}
+
+
 def test_finds_all_verbatim_passages(spark, data_dir):
     """On real tables: what a plain search for the items' words finds, and nothing else."""
     docs, items = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
