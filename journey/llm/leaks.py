@@ -25,33 +25,43 @@ def _tokens(text: Column) -> Column:
     A name is a capitalised word after a lower-case one, so the first word of a sentence is none.
     """
     units = "|".join(u.replace("$", r"\$") for u in sorted(UNITS, key=len, reverse=True))
-    name = r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;][ *#|&_~<>()\[\]{}\"]{1,8})"
+    name = r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},;][\s*#|&_~<>()\[\]{}\"]{1,8})"
     split = lambda marked, apart: F.split(F.lower(marked), apart)
     plain = split(F.regexp_replace(text, name, _NAME), r"[^\p{L}\p{N}\x03]+")
     numbers = F.regexp_replace(F.regexp_replace(text, r"[\x01-\x03*#|&_~<>()\[\]{}\"]+", " "), name, _NAME)
     numbers = F.regexp_replace(numbers, r"(?<![\p{L}\p{N}.,])[0-9]++(?:[.,][0-9]++)*+", f" {_NUMBER}$0 ")
-    numbers = F.regexp_replace(numbers, rf"(?<=[0-9]) ++({units})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1 ")
+    numbers = F.regexp_replace(numbers, rf"(?i)(?<=[0-9])\s++({units})(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1 ")
     numbers = split(numbers, r"(?:[^\p{L}\p{N}\x01-\x03.,]|(?<![0-9])[.,]|[.,](?![0-9]))+")
     # A regular expression costs as much as all that follows; texts without numbers need two of them only.
     return F.filter(F.when(text.rlike(r"[0-9\x01-\x03]"), numbers).otherwise(plain), lambda w: w != "")
 
 
 def _windows(tokens: Column, size: int) -> Column:
-    """For each run of ``size`` words, its template's hash, its place and the words in its slots."""
+    """For each run of ``size`` words, its template's hash, its place and the words in its slots.
+
+    A run with names comes a second time with the names as plain words, as other texts may write them in lower case.
+    """
     slot = lambda w: w < F.lit("\x04")
+    name = lambda w: slot(w) & (w >= F.lit(_NAME))
     run = lambda words, i: [F.get(words, i + k) for k in range(size)]
     places = lambda words: F.sequence(F.lit(0), F.size(words) - size)
     window = lambda shape, slots, i: F.struct(F.xxhash64(*run(shape, i)).alias("hash"), i.alias("place"), slots.alias("slots"))
 
-    def with_slots(words: Column) -> Column:
+    def with_slots(words: Column, at: Column) -> Column:
         """Only few texts have slots, so only they pay for taking them out."""
         shapes = F.transform(words, lambda w: F.when(slot(w), F.substring(w, 1, 1)).otherwise(w))
         values = F.transform(words, lambda w: F.when(slot(w), w))
         both = F.array(F.struct(shapes.alias("shape"), values.alias("slots")))
-        return F.transform(both, lambda b: F.transform(places(b["shape"]), lambda i: window(b["shape"], F.concat_ws(" ", *run(b["slots"], i)), i)))[0]
+        return F.transform(both, lambda b: F.transform(at, lambda i: window(b["shape"], F.concat_ws(" ", *run(b["slots"], i)), i)))[0]
+
+    def with_names(words: Column) -> Column:
+        named = F.filter(places(words), lambda i: F.exists(F.slice(words, i + 1, size), name))
+        lower = F.transform(words, lambda w: F.when(name(w), F.ltrim(w, F.lit(_NAME))).otherwise(w))
+        return F.concat(with_slots(words, places(words)), with_slots(lower, named))
 
+    marked = lambda words: F.when(F.exists(words, name), with_names(words)).otherwise(with_slots(words, places(words)))
     plain = lambda words: F.transform(places(words), lambda i: window(words, F.lit(""), i))
-    either = lambda words: F.when(F.size(words) < size, None).when(F.exists(words, slot), with_slots(words)).otherwise(plain(words))
+    either = lambda words: F.when(F.size(words) < size, None).when(F.exists(words, slot), marked(words)).otherwise(plain(words))
     return F.transform(F.array(tokens), either)[0]
 
 
@@ -68,7 +78,7 @@ def benchmark_leaks(
     """``doc_id, item_id, share, changed_slots``: documents that hold a benchmark item, one row for each pair.
 
     Numbers, units and names become typed placeholders, so a question with other values has the same
-    template. An item is found if a document holds at least ``share`` of its template windows of
+    template. Names also match as plain words, whatever their case. An item is found if a document holds at least ``share`` of its template windows of
     ``size`` words. Numbers and units may change freely, as new ones often coincide. Names have to agree among the
     windows at one distance from the item's own: one name of the item always stands for one in the document, and the
     reverse. Else only windows with unchanged names count. ``changed_slots`` is the least number

@@ -43,6 +43,14 @@ def test_new_numbers_may_coincide_or_part(spark):
     assert found(spark, docs, [*ITEMS, (6, same)]) == {(0, 2): 2, (1, 6): 2, (2, 6): 1}
 
 
+def test_names_in_other_case_or_after_a_line_break(spark):
+    text = ITEMS[1][1]
+    docs = [text.lower(), text.upper(), text.replace(" Tom", "\nTom"), text.replace("Tom", "Ann").replace(" Ann", "\n Ann"), text.lower().replace("3", "6")]
+    assert found(spark, docs) == {(0, 2): 0, (1, 2): 0, (2, 2): 0, (3, 2): 1, (4, 2): 1}
+    distance = ITEMS[0][1]
+    assert found(spark, [distance.upper(), distance.replace(" ", "\n")]) == {(0, 1): 0, (1, 1): 0}
+
+
 def test_finds_all_verbatim_passages(spark, data_dir):
     """On real tables: what a plain search for the items' words finds, and nothing else."""
     docs, items = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
