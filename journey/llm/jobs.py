@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey.llm import languages, leaks, line_templates, passages, personal_data, quality_rules, quality_votes, simhash, subwords, url_rules
+from journey.llm import languages, leaks, line_templates, packing, passages, personal_data
+from journey.llm import quality_rules, quality_votes, simhash, subwords, url_rules
 from journey.sources.tables import Sources
 
 
@@ -102,3 +103,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.concat("found", "added")).alias("spans"),
         F.size("added").alias("n_added"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in training windows of 2048 tokens: its pieces, their places and a checksum of their ids."""
+    found = packing.pack_documents(Sources(spark, folder).table("documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
+    length = F.floor(F.octet_length("ids") / 4).alias("length")
+    return found.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
