@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey.llm import languages, leaks, line_templates, packing, passages, personal_data
+from journey.llm import alignment, languages, leaks, line_templates, packing, passages, personal_data
 from journey.llm import quality_rules, quality_votes, simhash, subwords, url_rules
 from journey.sources.tables import Sources
 
@@ -114,3 +114,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = packing.pack_documents(Sources(spark, folder).table("documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
     length = F.floor(F.octet_length("ids") / 4).alias("length")
     return found.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, and how common the overlaps are over all."""
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.link_strength(Sources(spark, folder).table("documents"), *files, groups).withColumnRenamed("groups", "groups_sha256")
