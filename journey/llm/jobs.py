@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey.llm import alignment, languages, leaks, line_templates, packing, passages, personal_data
-from journey.llm import quality_rules, quality_votes, simhash, subwords, url_rules
+from journey.llm import quality_rules, quality_votes, search, simhash, subwords, url_rules
 from journey.sources.tables import Sources
 
 
@@ -121,3 +121,9 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return alignment.link_strength(Sources(spark, folder).table("documents"), *files, groups).withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    src = Sources(spark, folder)
+    return search.best_documents(src.table("documents"), src.table("benchmark"), 20)
