@@ -210,15 +210,16 @@ def link_strength(docs: DataFrame, a_path: str, b_path: str, groups: Column | No
     ``n_best`` counts the links whose ids are linked at least as often as B's id with any other, ``count_sum`` adds up
     how often the ids of each link are linked. ``groups`` may replace the written groups, say by a digest.
 
-    The aligned pairs are written to the shared folder and read twice. A table of all pairs of ids has a row for each
-    pair that occurs. Spark sends it to the tasks only while it is small, and shuffles both sides by pair otherwise.
+    The aligned pairs are written to the shared folder and read twice. The table of counts has a row for each pair of ids
+    that occurs, which may be many, so both sides are shuffled by pair. A text sends one row per distinct pair, and
+    Spark splits the rows of a pair that most texts hold.
     """
     found = align_tokens(docs, a_path, b_path, **columns)
     aligned = written(found.withColumn("groups", F.col("groups") if groups is None else groups), "aligned_tokens")
     counts = written(pair_counts(aligned), "pair_counts")
     sums = (
         _linked(aligned, "row")
-        .join(counts, "pair")
+        .join(counts.hint("merge"), "pair")
         .groupBy("row")
         .agg(F.sum(F.when(F.col("best"), F.col("uses")).otherwise(0)).alias("n_best"), F.sum(F.col("uses") * F.col("count")).alias("count_sum"))
     )
