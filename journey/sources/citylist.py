@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from journey.functions.columns import city_name
 
 NESTED = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 INNER = T.MapType(T.StringType(), T.StringType())
@@ -77,9 +76,9 @@ def read_city_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city", how: str = "inner") -> DataFrame:
-    """Attach the province of each row's city (trailing 市 ignored), the smallest name if several list it.
+    """Attach the province of each row's city, compared as a whole; the smallest name if several list it.
 
     Rows whose city is not listed are dropped, or have a null province with ``how="left"``.
     """
-    names = lookup.groupBy(city_name(F.col("city")).alias("_city")).agg(F.min("province").alias("province"))
-    return cities.withColumn("_city", city_name(F.col(city_col))).join(names, "_city", how).drop("_city")
+    names = lookup.groupBy(F.col("city").alias("_city")).agg(F.min("province").alias("province"))
+    return cities.withColumn("_city", F.col(city_col)).join(names, "_city", how).drop("_city")

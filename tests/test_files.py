@@ -59,6 +59,7 @@ def test_city_lookup_file_round_trip(spark, scratch):
     write_city_lookup(spark.createDataFrame(odd, lookup.schema), f"{scratch}/odd")
     assert {r[:2] for r in map(tuple, read_city_lookup(spark, f"{scratch}/odd").collect())} == {r[:2] for r in odd}
 
-    people = spark.createDataFrame([(1, "无锡市"), (2, "杭州"), (3, "上海市"), (4, None)], "cust_id int, city string")
+    # Names are compared as they are: what is left of 津市 is not the city 津.
+    people = spark.createDataFrame([(1, "无锡"), (2, "杭州市"), (3, "杭州"), (4, None)], "cust_id int, city string")
     got = {r["cust_id"]: r["province"] for r in province_of_city(people, back).collect()}
     assert got == {1: "江苏省", 2: "浙江省"}
