@@ -113,6 +113,17 @@ class ScoringConfig:
         return self.call_order_start or (self.window_start - dt.timedelta(days=30))
 
 
+@dataclass(frozen=True)
+class ForestConfig:
+    """How the conversion forest is trained."""
+
+    seed: int = 42
+    trees: int = 100
+    max_depth: int = 30
+    node_memory_mb: int = 2048
+    most_training_rows: int = 5_000_000
+
+
 @dataclass(frozen=True)
 class RunConfig:
     training: TrainingConfig = field(default_factory=TrainingConfig)

@@ -16,12 +16,21 @@ from journey import config as C
 from journey.operators.cohort import label_scores, next_day_label
 from journey.plans import model as M
 from journey.plans import prep, stats
+from journey.plans.customer_days import CustomerDayModel, customer_days
+from journey.plans.rolling import RollingBehaviour
 from journey.plans.scoring import ScoringRun
 from journey.plans.select import LogitSelector
 from journey.plans.training import TrainingRun, materialise
 from journey.session import read_if_there, run_dir, shared_dir
 from journey.sources.tables import TABLES, Sources
 
+#: How the stored forest is trained, and which code made its features: to be raised when their meaning changes.
+FOREST = C.ForestConfig()
+FEATURE_VERSION = 2
+
+#: The days after the training month, on which models are tried.
+TEST_DAYS = dt.date(2023, 8, 1), dt.date(2023, 8, 10)
+
 CHI_VARIABLES = ("star_level", "cust_type", "sex_code", "age_code", "access_channel_cnt")
 
 
@@ -34,14 +43,15 @@ def model_dir(spark: SparkSession, folder: str) -> str:
     src = Sources(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([src.path(t) for t in TABLES])
     state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-    return f"{shared_dir(spark)}/models/{hashlib.sha256(repr((tuple(state), C.TrainingConfig())).encode()).hexdigest()[:16]}"
+    key = repr((FEATURE_VERSION, tuple(state), C.TrainingConfig(), FOREST))
+    return f"{shared_dir(spark)}/models/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
 def trained(spark: SparkSession, folder: str, again: bool = False) -> tuple[str, DataFrame]:
     """The stored model's folder and its hold-out predictions."""
     path = model_dir(spark, folder)
     found = None if again else read_if_there(spark, f"{path}/holdout")
-    return path, M.ModelRun(TrainingRun(Sources(spark, folder)), path).holdout_predictions() if found is None else found
+    return path, M.ModelRun(TrainingRun(Sources(spark, folder)), path, FOREST).holdout_predictions() if found is None else found
 
 
 def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +224,7 @@ def daily_scoring_run(spark: SparkSession, folder: str, run_date: dt.date | None
     """
     src = Sources(spark, folder)
     newest = src.tour_orders.agg(F.max("dt")).first()[0]
-    cfg = C.ScoringConfig(score_date=run_date or C.ScoringConfig().score_date, snapshot=newest)
+    cfg = C.ScoringConfig(score_date=run_date or C.ScoringConfig().score_date, snapshot=newest, as_known_then=True)
     out = out or f"{shared_dir(spark)}/daily_scores/{model_dir(spark, folder).rpartition('/')[2]}"
     write_scores(_scores(spark, folder, cfg)[1], cfg, out)
     stored = spark.read.parquet(out)
@@ -228,28 +238,72 @@ def daily_scoring_run(spark: SparkSession, folder: str, run_date: dt.date | None
 
 
 def scoring_backtest(
-    spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 8, 1), last: dt.date = dt.date(2023, 8, 10), out: str | None = None
+    spark: SparkSession, folder: str, first: dt.date = TEST_DAYS[0], last: dt.date = TEST_DAYS[1], out: str | None = None
 ) -> DataFrame:
     """The daily scoring job for every day from ``first`` to ``last``, with what the customers did on that day.
 
-    Each day uses only what was known before it, and the one stored model, so a day's rows don't depend on which other days
-    run. Scores are stored by run date in ``out``, by default a new folder. The confusion matrix and the area under
+    All days are built in one pass. Each uses only what was known before it, and the one stored model, so a day's rows don't
+    depend on which other days run. Scores are stored by run date in ``out``, by default a new folder. The confusion matrix and the area under
     the ROC curve of each date are written as a table.
     """
     src, out = Sources(spark, folder), out or run_dir(spark, "backtest")
     newest = src.tour_orders.agg(F.max("dt")).first()[0]
-    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
-    for day in days:
-        cfg = C.ScoringConfig(score_date=day, snapshot=newest, as_known_then=True)
-        write_scores(_scores(spark, folder, cfg)[1], cfg, out)
+    days = customer_days(spark, src, first, last, newest)
+    scores = M.score_rows(spark, days, trained(spark, folder)[0], ("run_date", "cust_id"))
+    write_by_day(scores, out, "score_date")
     stored = spark.read.parquet(out).where(F.col("score_date").between(F.lit(first), F.lit(last)))
     found = materialise(label_scores(src, stored, first, last, newest).withColumnRenamed("score_date", "run_date"), "labelled_scores")
     materialise(M.daily_evaluation(found.withColumnRenamed("cust_executed_flag", "y"), "run_date"), "backtest_report")
     return found.select("run_date", "cust_id", "probability", "prediction", "cust_executed_flag", "executed_count")
 
 
+def write_by_day(rows: DataFrame, path: str, name: str = "run_date") -> DataFrame:
+    """Writes rows by their run date, replacing only the dates that they hold, and reads all back."""
+    rows = rows.withColumnRenamed("run_date", name).repartition(name)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def labelled_days(spark: SparkSession, src: Sources, first: dt.date, last: dt.date, snapshot: str) -> DataFrame:
+    """The customer-days of these run dates with their inputs and whether the customer bought on that day."""
+    days = customer_days(spark, src, first, last, snapshot).withColumnRenamed("run_date", "score_date")
+    found = label_scores(src, days, first, last, snapshot).drop("executed_count").withColumnRenamed("score_date", "run_date")
+    return write_by_day(found, run_dir(spark, "customer_days"))
+
+
+def customer_day_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The next-day model trained on July's customer-days, compared per August day with the model trained on orders.
+
+    Scoring asks who buys tomorrow among all active customers. The order-trained model has only seen customers who
+    ordered; this one learns from the customers that it will score. It uses the July order snapshot, so nothing
+    later trains it. The model, its training table and its scores by run date are written.
+    """
+    src, (first, last) = Sources(spark, folder), TEST_DAYS
+    july = C.TrainingConfig()
+    newest = src.tour_orders.agg(F.max("dt")).first()[0]
+    learned = CustomerDayModel(run_dir(spark, "customer_day_model"))
+    learned.train(labelled_days(spark, src, july.order_start, july.activity_end, july.snapshot))
+    days, keys = labelled_days(spark, src, first, last, newest), ["run_date", "cust_id"]
+    labels = days.select(*keys, F.col("cust_executed_flag").alias("y"))
+    inputs = days.drop("cust_executed_flag")
+    scores = {"auc_customer_days": learned.score(inputs), "auc_orders": M.score_rows(spark, inputs, trained(spark, folder)[0], tuple(keys))}
+    found = labels.groupBy("run_date").agg(F.count("*").alias("customers"), F.sum("y").cast("long").alias("buyers"))
+    for name, rows in scores.items():
+        stored = write_by_day(rows, run_dir(spark, name))
+        found = found.join(M.daily_evaluation(stored.join(labels, keys), "run_date").select("run_date", F.col("auc").alias(name)), "run_date")
+    return found
+
+
+def rolling_behaviour(spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 6, 16), last: dt.date = TEST_DAYS[1]) -> DataFrame:
+    """Browsing and contacts in the fifteen days before each run date, for the customers active the day before."""
+    behaviour, july = RollingBehaviour(spark, run_dir(spark, "rolling_behaviour")), C.TrainingConfig()
+    start = first - dt.timedelta(days=behaviour.lookback)
+    behaviour.update(Sources(spark, folder), start, last - dt.timedelta(days=1), last, july.snapshot, july.call_order_start, first)
+    return behaviour.results()
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per model input, how differently it is distributed among scored customers and training orders."""
     m, scored = _model(spark, folder), ScoringRun(Sources(spark, folder)).model_inputs()
     plain = lambda rows: prep.one_hot(prep.impute(rows, m.stats.price_mean), keep=prep.FEATURES)
-    return stats.drift(plain(m.rows), plain(prep.coded_categories(scored, star_col="cust_level")), m.features)
+    return stats.drift(plain(m.rows), plain(prep.coded_categories(scored, star_col="cust_level")), list(m.features))

@@ -106,9 +106,9 @@ def enriched_cohort_views(src, cohort: DataFrame, cfg: C.TrainingConfig) -> Data
     return enriched_views(views, src.route_products, coupons)
 
 
-def daily_product_views(views: DataFrame) -> DataFrame:
-    """Collapse enriched views to (customer, day, product) with additive sums."""
-    return views.groupBy("cust_id", "operate_date", "product_id").agg(
+def daily_product_views(views: DataFrame, *by: str) -> DataFrame:
+    """Collapse enriched views to (customer, day, product), split further ``by`` columns, with additive sums."""
+    return views.groupBy("cust_id", "operate_date", "product_id", *by).agg(
         F.count("visitor_trace").alias("n_pv"),
         F.sum("residence_time").alias("res_sum"),
         F.sum(F.col("lowest_price").cast(PRICE_DECIMAL)).alias("price_sum"),

@@ -72,6 +72,20 @@ def pit_history(src, cohort: DataFrame, cfg: C.ScoringConfig = C.ScoringConfig()
     )
 
 
+def known_histories(src, cohort: DataFrame, first: dt.date, last: dt.date, order_snapshot: str, lookback: int = 15) -> DataFrame:
+    """``pit_history`` for each (``run_date``, ``cust_id``) of the cohort, from what was known before the run date."""
+    orders = snapshot(src.tour_orders.where(qualifying(first - dt.timedelta(days=lookback), last)), order_snapshot)
+    dates = cohort.groupBy("cust_id").agg(F.collect_set("run_date").alias("dates"))
+    age = lambda r: F.datediff(r, F.to_date("create_time"))
+    counting = F.explode(F.filter("dates", lambda r: (age(r) > 0) & (age(r) <= lookback)))
+    rows = orders.join(dates, "cust_id").withColumn("run_date", counting)
+    later = lambda day: F.coalesce(F.to_date(day) >= F.col("run_date"), F.lit(False))
+    return rows.groupBy("run_date", "cust_id").agg(
+        count_if(executed() & ~later("sign_date")).alias("executed_orders_count"),
+        F.coalesce(F.sum(F.when(~later("complaint_time"), F.col("complaint_flag"))), F.lit(0)).cast("bigint").alias("complaint_orders_count"),
+    )
+
+
 def scored_customers(cohort: DataFrame, cust_attrs: DataFrame) -> DataFrame:
     """Active members who are registered and neither staff, distributors nor scalpers."""
     ok = cust_attrs.where(

@@ -46,12 +46,14 @@ def call_daily(
     dt_from: str,
     dt_to: str,
     day_col: str = "call_date",
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per (customer, day): connected calls matched by phone, talk time, inbound and product calls.
 
     ``phones`` holds (cust_id, tel_num) of the customers in scope. Calls are summed per (phone, day)
     before they meet the phone-to-customer table, so a number shared by many customers multiplies
-    days, not calls; the per-customer totals are sums of those additive partials.
+    days, not calls; the per-customer totals are sums of those additive partials. ``by`` names columns of the calls
+    that split the rows further.
     """
     calls = phone_calls.where(F.col("dt").between(dt_from, dt_to) & (F.col("status") == C.CALL_CONNECTED)).select(
         phone_key(F.col("cust_tel_no")).alias("tel_num"),
@@ -59,12 +61,13 @@ def call_daily(
         "status_time",
         "calldir",
         "order_id",
+        *by,
     )
     cls = F.col("producttype_class_name")
     per_phone = (
         calls.where(F.col("tel_num").isNotNull())
         .join(order_classes, "order_id", "left")
-        .groupBy("tel_num", day_col)
+        .groupBy("tel_num", day_col, *by)
         .agg(
             F.sum("status_time").alias("comm_duration"),
             F.count(F.lit(1)).alias("comm_num"),
@@ -74,17 +77,22 @@ def call_daily(
         )
     )
     matched = per_phone.join(phones.where(F.col("tel_num").isNotNull()).select("cust_id", "tel_num"), "tel_num")
-    return matched.groupBy("cust_id", day_col).agg(
+    return matched.groupBy("cust_id", day_col, *by).agg(
         *[F.sum(c).alias(c) for c in ("comm_duration", "comm_num", "active_comm_num", "vac_mention_num", "single_mention_num")]
     )
 
 
-def robot_daily(robot_calls: DataFrame, ids: DataFrame, dt_from: str, dt_to: str, day_col: str = "call_date") -> DataFrame:
+def _of(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows of these customers, or of all."""
+    return rows if ids is None else rows.join(ids.select("cust_id"), "cust_id", "left_semi")
+
+
+def robot_daily(
+    robot_calls: DataFrame, ids: DataFrame | None, dt_from: str, dt_to: str, day_col: str = "call_date", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per (customer, day): answered robot calls, talk seconds and calls that created an intent."""
-    rows = robot_calls.where(F.col("dt").between(dt_from, dt_to) & (F.col("answer_flag") == 1)).join(
-        ids.select("cust_id"), "cust_id", "left_semi"
-    )
-    return rows.groupBy("cust_id", F.to_date("answer_time").alias(day_col)).agg(
+    rows = robot_calls.where(F.col("dt").between(dt_from, dt_to) & (F.col("answer_flag") == 1))
+    return _of(rows, ids).groupBy("cust_id", F.to_date("answer_time").alias(day_col), *by).agg(
         F.sum("call_time").alias("comm_duration"),
         F.count(F.lit(1)).alias("comm_num"),
         count_if((F.col("generate_task_is") == 1) & (F.col("label") != "D")).alias("active_comm_num"),
@@ -93,9 +101,9 @@ def robot_daily(robot_calls: DataFrame, ids: DataFrame, dt_from: str, dt_to: str
     )
 
 
-def _chat_daily(rows: DataFrame, active, day_col: str) -> DataFrame:
+def _chat_daily(rows: DataFrame, active, day_col: str, by: tuple[str, ...]) -> DataFrame:
     text = F.col("content")
-    return rows.groupBy("cust_id", F.to_date("msg_time").alias(day_col)).agg(
+    return rows.groupBy("cust_id", F.to_date("msg_time").alias(day_col), *by).agg(
         F.lit(None).cast("bigint").alias("comm_duration"),
         F.count(F.lit(1)).alias("comm_num"),
         count_if(active).alias("active_comm_num"),
@@ -104,42 +112,43 @@ def _chat_daily(rows: DataFrame, active, day_col: str) -> DataFrame:
     )
 
 
-def workchat_daily(chat_messages: DataFrame, ids: DataFrame, dt_from: str, dt_to: str, day_col: str = "chat_date") -> DataFrame:
+def workchat_daily(
+    chat_messages: DataFrame, ids: DataFrame | None, dt_from: str, dt_to: str, day_col: str = "chat_date", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per (customer, day): work-messenger messages, customer-sent ones and product mentions."""
-    rows = chat_messages.where((F.col("channel") == "wecom") & F.col("dt").between(dt_from, dt_to)).join(
-        ids.select("cust_id"), "cust_id", "left_semi"
-    )
-    return _chat_daily(rows, F.col("type") == 1, day_col)
+    rows = chat_messages.where((F.col("channel") == "wecom") & F.col("dt").between(dt_from, dt_to))
+    return _chat_daily(_of(rows, ids), F.col("type") == 1, day_col, by)
 
 
-def servicechat_daily(chat_messages: DataFrame, ids: DataFrame, dt_from: str, dt_to: str, day_col: str = "chat_date") -> DataFrame:
+def servicechat_daily(
+    chat_messages: DataFrame, ids: DataFrame | None, dt_from: str, dt_to: str, day_col: str = "chat_date", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per (customer, day): online-service messages, customer-sent ones (marker text) and mentions."""
-    rows = chat_messages.where((F.col("channel") == "online_service") & F.col("dt").between(dt_from, dt_to)).join(
-        ids.select("cust_id"), "cust_id", "left_semi"
-    )
-    return _chat_daily(rows, F.col("content").contains(C.CUSTOMER_SENT_MARKER), day_col)
+    rows = chat_messages.where((F.col("channel") == "online_service") & F.col("dt").between(dt_from, dt_to))
+    return _chat_daily(_of(rows, ids), F.col("content").contains(C.CUSTOMER_SENT_MARKER), day_col, by)
 
 
 def contact_days(
     src,
-    ids: DataFrame,
+    ids: DataFrame | None,
     phones: DataFrame,
     dt_from: str,
     dt_to: str,
     order_snapshot: str,
     order_created_from: dt.date,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The four channels' daily records in one table: (cust_id, comm_date, channel_id, metrics...)."""
+    """The four channels' daily records in one table: (cust_id, comm_date, channel_id, metrics...), split further ``by`` columns."""
     classes = call_order_classes(src.tour_orders, src.route_products, order_snapshot, order_created_from)
     parts = [
-        (C.CHANNEL_PHONE, call_daily(src.phone_calls, phones, classes, dt_from, dt_to, "comm_date")),
-        (C.CHANNEL_ROBOT, robot_daily(src.robot_calls, ids, dt_from, dt_to, "comm_date")),
-        (C.CHANNEL_WORKCHAT, workchat_daily(src.chat_messages, ids, dt_from, dt_to, "comm_date")),
-        (C.CHANNEL_SERVICECHAT, servicechat_daily(src.chat_messages, ids, dt_from, dt_to, "comm_date")),
+        (C.CHANNEL_PHONE, call_daily(src.phone_calls, phones, classes, dt_from, dt_to, "comm_date", by)),
+        (C.CHANNEL_ROBOT, robot_daily(src.robot_calls, ids, dt_from, dt_to, "comm_date", by)),
+        (C.CHANNEL_WORKCHAT, workchat_daily(src.chat_messages, ids, dt_from, dt_to, "comm_date", by)),
+        (C.CHANNEL_SERVICECHAT, servicechat_daily(src.chat_messages, ids, dt_from, dt_to, "comm_date", by)),
     ]
     out = None
     for cid, df in parts:
-        df = df.select("cust_id", "comm_date", F.lit(cid).alias("channel_id"), *DAILY_COLS)
+        df = df.select("cust_id", "comm_date", F.lit(cid).alias("channel_id"), *DAILY_COLS, *by)
         out = df if out is None else out.unionByName(df)
     return out
 

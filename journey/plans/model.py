@@ -9,6 +9,7 @@ whole frame in one task.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from journey import config as C
 from journey.functions.columns import count_if
 from journey.plans import prep
 from journey.plans.training import TrainingRun, decision_days, materialise
 
 BUCKET_BITS = 16
 
+#: What the forest learns from.
+MODEL_FEATURES = (*prep.FEATURES, *prep.dummy_names())
+
 
 def model_rows(run: TrainingRun) -> DataFrame:
     """Orders of customers who are not staff, distributors or scalpers, with every model input."""
@@ -86,23 +91,11 @@ def holdout_split(frame: DataFrame, key: str = "order_id", seed: int = 42, share
 class ModelRun:
     """Preparation, split, forest, storage and evaluation on the training month of ``run``."""
 
-    def __init__(
-        self,
-        run: TrainingRun,
-        model_dir: str,
-        seed: int = 42,
-        trees: int = 100,
-        max_depth: int = 30,
-        node_memory_mb: int = 2048,
-        most_training_rows: int = 5_000_000,
-    ):
+    def __init__(self, run: TrainingRun, model_dir: str, forest: C.ForestConfig = C.ForestConfig(), features: tuple[str, ...] = MODEL_FEATURES):
         self.run = run
         self.model_dir = model_dir.rstrip("/")
-        self.seed = seed
-        self.trees = trees
-        self.max_depth = max_depth
-        self.most_training_rows = most_training_rows
-        self.node_memory_mb = node_memory_mb
+        self.forest = forest
+        self.features = features
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -110,7 +103,7 @@ class ModelRun:
 
     @cached_property
     def stats(self) -> prep.PrepStats:
-        return prep.fit_prep(self.rows)
+        return prep.fit_prep(self.rows, prep.NUMERIC_35)
 
     def imputed(self) -> DataFrame:
         return prep.impute(self.rows, self.stats.price_mean).select("order_id", "access_channel_cnt", "lowest_price_avg")
@@ -124,22 +117,14 @@ class ModelRun:
 
     def encoded_frame(self) -> DataFrame:
         """Keys, label, 16 dummies and 35 standardised numeric features (54 columns)."""
-        stats35 = prep.fit_prep(self.rows, prep.NUMERIC_35)
-        num = prep.standardise(self.rows, stats35, prep.NUMERIC_35, keep=("cust_id", "order_id", "y"))
-        dummies = prep.one_hot(self.rows, prep.LEVELS, keep=("order_id",))
-        return num.join(dummies, "order_id").select(
-            "cust_id", "order_id", "y", *prep.dummy_names(), *prep.NUMERIC_35
-        )
-
-    @cached_property
-    def features(self) -> list[str]:
-        return list(prep.FEATURES) + prep.dummy_names()
+        return prep.encoded(self.rows, self.stats, (*prep.dummy_names(), *prep.NUMERIC_35), ("cust_id", "order_id", "y"))
 
     @cached_property
     def frame(self) -> DataFrame:
-        """Standardised numeric features and dummies per model row, with the split flag."""
-        split = holdout_split(self.rows, "order_id", self.seed)
-        return materialise(self.standardised.join(self.dummies(), "order_id").join(split, "order_id"), "model_frame")
+        """The model's features per model row, with the split flag."""
+        split = holdout_split(self.rows, "order_id", self.forest.seed)
+        rows = prep.encoded(self.rows, self.stats, self.features, ("order_id", "y"))
+        return materialise(rows.join(split, "order_id"), "model_frame")
 
     def train(self) -> PipelineModel:
         """Fit the forest on the training part, store it with its metadata, and return it reloaded.
@@ -151,31 +136,30 @@ class ModelRun:
         # Every tree level is one pass over the rows: spread them over all cores first.
         train = self.frame.where(~F.col("in_test")).repartition(spark.sparkContext.defaultParallelism, "order_id")
         n_train = train.count()
-        if n_train > self.most_training_rows:
-            share = int(self.most_training_rows / n_train * 2**31)
+        if n_train > self.forest.most_training_rows:
+            share = int(self.forest.most_training_rows / n_train * 2**31)
             train = train.where(F.pmod(F.xxhash64("order_id", F.lit("train")), F.lit(2**31)) < share)
         forest = RandomForestClassifier(
             labelCol="y",
             featuresCol="features",
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            seed=self.seed,
+            numTrees=self.forest.trees,
+            maxDepth=self.forest.max_depth,
+            seed=self.forest.seed,
             featureSubsetStrategy="sqrt",
             subsamplingRate=1.0,
             bootstrap=True,
             # Deep trees: larger node groups per pass and cached node ids cut the passes per level.
-            maxMemoryInMB=self.node_memory_mb,
+            maxMemoryInMB=self.forest.node_memory_mb,
             cacheNodeIds=True,
             checkpointInterval=10,
         )
-        pipeline = Pipeline(stages=[VectorAssembler(inputCols=self.features, outputCol="features"), forest])
+        pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(self.features), outputCol="features"), forest])
         model = pipeline.fit(train)
         model.write().overwrite().save(f"{self.model_dir}/model")
         meta = {
             "features": self.features,
             "training_rows": n_train,
-            "seed": self.seed,
-            "trees": self.trees,
+            "forest": asdict(self.forest),
             "prep": json.loads(self.stats.to_json()),
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
@@ -217,17 +201,13 @@ def importances(spark: SparkSession, model_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def score_rows(spark: SparkSession, scoring_mart: DataFrame, model_dir: str) -> DataFrame:
-    """Prepare scoring rows with the stored statistics and levels and apply the stored model."""
+def score_rows(spark: SparkSession, scoring_mart: DataFrame, model_dir: str, keep: tuple[str, ...] = ("cust_id",)) -> DataFrame:
+    """Prepare scoring rows with the stored features, statistics and levels and apply the stored model."""
     meta = load_meta(spark, model_dir)
     stats = prep.PrepStats(**meta["prep"])
-    levels = {k: tuple(v) for k, v in stats.levels.items()}
     rows = prep.coded_categories(scoring_mart, star_col="cust_level")
-    num = prep.standardise(rows, stats, prep.FEATURES, keep=("cust_id",))
-    dummies = prep.one_hot(rows, levels, keep=("cust_id",))
-    frame = num.join(dummies, "cust_id")
     model = PipelineModel.load(f"{model_dir.rstrip('/')}/model")
-    return predict(model, frame, ["cust_id"])
+    return predict(model, prep.encoded(rows, stats, meta["features"], keep), list(keep))
 
 
 def confusion(pred: DataFrame, label: str = "y", predicted: str = "prediction") -> DataFrame:

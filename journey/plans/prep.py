@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journey import config as C
@@ -89,30 +89,31 @@ def fit_prep(frame: DataFrame, features: tuple[str, ...] = FEATURES) -> PrepStat
     return PrepStats(price_mean=price_mean, means=means, stds=stds)
 
 
+def scaled(stats: PrepStats, c: str) -> Column:
+    """(x - mean) / population deviation, or x - mean for a constant column, with the stored statistics."""
+    mean, deviation = stats.means.get(c), stats.stds.get(c)
+    if mean is None:
+        return F.lit(None).cast("double").alias(c)
+    return ((F.col(c).cast("double") - F.lit(mean)) / F.lit(deviation or 1.0)).alias(c)
+
+
 def standardise(frame: DataFrame, stats: PrepStats, features: tuple[str, ...] = FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(x - mean) / population std, or x - mean for a constant feature, with the stored statistics."""
-    imputed = impute(frame, stats.price_mean)
-    cols = [F.col(k) for k in keep]
-    for c in features:
-        m = stats.means.get(c)
-        s = stats.stds.get(c)
-        x = F.col(c).cast("double")
-        if m is None:
-            cols.append(F.lit(None).cast("double").alias(c))
-        elif not s:
-            cols.append((x - F.lit(m)).alias(c))
-        else:
-            cols.append(((x - F.lit(m)) / F.lit(s)).alias(c))
-    return imputed.select(*cols)
+    return impute(frame, stats.price_mean).select(*keep, *[scaled(stats, c) for c in features])
+
+
+def dummies(levels: dict = LEVELS) -> dict[str, Column]:
+    """A 0/1 column for every level but the first; null or unlisted values give zeros."""
+    return {f"{v}_{lvl}": F.when(F.col(v) == F.lit(lvl), 1).otherwise(0).alias(f"{v}_{lvl}") for v, lv in levels.items() for lvl in lv[1:]}
 
 
 def one_hot(frame: DataFrame, levels: dict = LEVELS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Drop-first 0/1 columns per level; null or unlisted values give zeros."""
-    cols = [F.col(k) for k in keep]
-    for v, lv in levels.items():
-        for lvl in lv[1:]:
-            cols.append(F.when(F.col(v) == F.lit(lvl), 1).otherwise(0).alias(f"{v}_{lvl}"))
-    return frame.select(*cols)
+    return frame.select(*keep, *dummies(levels).values())
+
+
+def encoded(frame: DataFrame, stats: PrepStats, features: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The named dummies and standardised columns of each row."""
+    flags = dummies(stats.levels)
+    return impute(frame, stats.price_mean).select(*keep, *[flags[c] if c in flags else scaled(stats, c) for c in features])
 
 
 def coded_categories(frame: DataFrame, sex_col: str = "sex", age_col: str = "age_group", star_col: str = "star_level") -> DataFrame:

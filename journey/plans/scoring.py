@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from journey import config as C
 from journey.operators import browsing, cohort, communication, profile
+from journey.plans.prep import NUMERIC_35
 from journey.plans.training import decision_days, materialise
 from journey.sources.tables import Sources
 
@@ -24,8 +25,8 @@ SCORING_MART_COLS = (
     "officewx_pct", "channels_cnt", "calls_freq", "active_calls_freq", "chats_freq_daily_avg", "active_chats_freq",
     "active_chats_pct", "vac_mention_num", "single_mention_num",
 )
-# The model's numeric inputs include total page views, which the scoring table itself doesn't have.
-MODEL_COLS = (*SCORING_MART_COLS, "pv")
+# A model may also read what the scoring table itself doesn't have, such as total page views.
+MODEL_COLS = (*SCORING_MART_COLS, *(c for c in NUMERIC_35 if c not in SCORING_MART_COLS))
 
 
 class ScoringRun:

@@ -7,13 +7,13 @@ import pytest
 
 from journey.jobs import model, scoring
 from journey.operators.cohort import pit_history
-from journey.config import ScoringConfig
+from journey.config import ForestConfig, ScoringConfig
 from journey.plans import model as M
 from journey.plans import stats
 
 
 def test_backtest_days_stand_alone_and_carry_the_next_day_labels(spark, data_dir, scratch, monkeypatch):
-    monkeypatch.setattr(M.ModelRun.__init__, "__defaults__", (42, 5, 5, 512, 5_000_000))
+    monkeypatch.setattr(model, "FOREST", ForestConfig(trees=5, max_depth=5, node_memory_mb=512))
     folder, last = f"{data_dir}/sf0.001", dt.date(2023, 8, 10)
     both = model.scoring_backtest(spark, folder, last - dt.timedelta(days=1), last, f"{scratch}/scores").collect()
     alone = model.scoring_backtest(spark, folder, last, last, f"{scratch}/scores").collect()

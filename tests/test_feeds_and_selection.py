@@ -1,10 +1,13 @@
 """Late views, session zones and emptied days in the page-view feeds; the logit's special cases; the scoring columns."""
 
 import datetime as dt
+import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from journey.config import ForestConfig
 from journey.plans.scoring import SCORING_MART_COLS, ScoringRun
 from journey.plans.select import LogitSelector
 from journey.sources.ingest import PAGE_VIEW_SCHEMA, ingest_page_views
@@ -79,11 +82,11 @@ def test_scoring_table_has_its_31_columns_and_window(spark, data_dir):
 
 def test_one_training_serves_all_jobs_and_the_next_day_labels_the_last(spark, data_dir, scratch, monkeypatch):
     from journey.jobs import model
-    from journey.plans.model import ModelRun
+    from journey.plans.model import MODEL_FEATURES, ModelRun
 
     trainings, train = [], ModelRun.train
     monkeypatch.setattr(ModelRun, "train", lambda self: trainings.append(self) or train(self))
-    monkeypatch.setattr(ModelRun.__init__, "__defaults__", (42, 5, 5, 512, 5_000_000))
+    monkeypatch.setattr(model, "FOREST", ForestConfig(seed=random.getrandbits(30), trees=5, max_depth=5, node_memory_mb=512))
     folder = f"{data_dir}/sf0.001"
     matrix = {tuple(r)[:2]: r[2] for r in model.confusion_matrix(spark, folder).collect()}
     assert sum(matrix.values()) == model.trained(spark, folder)[1].count() and model.auc_score(spark, folder).count() == 1
@@ -94,3 +97,5 @@ def test_one_training_serves_all_jobs_and_the_next_day_labels_the_last(spark, da
     assert {r.cust_id for r in past} == {r.cust_id for r in first} and all(r.cust_executed_flag in (0, 1) for r in past)
     model.random_forest_train(spark, folder)
     assert len(trainings) == 2
+    monkeypatch.setattr(model, "FOREST", replace(model.FOREST, max_depth=3))
+    assert model.importances(spark, folder).count() == len(MODEL_FEATURES) and len(trainings) == 3
