@@ -17,6 +17,10 @@ from journey.llm.common import NO_ID
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
+#: How many numbers at the top of the range stand for rows without an id.
+WITHOUT_ID = 2**48
+
+
 class Rolling:
     """Rabin-Karp hashes of all runs of consecutive words, from prefix sums instead of a loop."""
 
@@ -86,23 +90,24 @@ def _candidates(size: int):
         windows = Windows(size)
         for batch in batches:
             parts = []
-            for doc, text, marks in zip(*batch.columns, strict=True):
+            for doc, text, marks, own in zip(*batch.columns, strict=True):
                 if not marks.is_valid:
                     continue
                 words = windows.words(text.as_py())
                 starts = np.flatnonzero(np.isin(windows.anchors(words), marks.values.to_numpy(zero_copy_only=False)))
                 both = [r.hashes(words, size)[starts].view(np.int64) for r in (windows.first, windows.second)]
-                parts.append(np.stack([*both, np.full(len(starts), doc.as_py()), starts]))
-            a, b, ids, starts = np.concatenate(parts, axis=1) if parts else np.empty((4, 0), np.int64)
+                parts.append(np.stack([*both, np.full(len(starts), doc.as_py()), starts, np.full(len(starts), own.as_py())]))
+            a, b, ids, starts, texts = np.concatenate(parts, axis=1) if parts else np.empty((5, 0), np.int64)
             order = np.lexsort((ids, b, a))
-            a, b, ids, starts = a[order], b[order], ids[order], starts[order]
+            a, b, ids, starts, texts = a[order], b[order], ids[order], starts[order], texts[order]
             new = np.ones(len(a), bool)
             new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
             least = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
             known = ids > least
             # Decided here; spread by document so that a common window fills no partition.
             a, b = np.where(known, ids, a), np.where(known, -1 - starts, b)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, ids, starts.astype(np.int32), known)], ["a", "b", "id", "start", "known"])
+            columns = [a, b, ids, texts.astype(np.int32), starts.astype(np.int32), known]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "id", "own", "start", "known"])
 
     return run
 
@@ -152,23 +157,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     count is exact: no repeated window has an anchor that doesn't repeat. Windows of a batch of
     documents are compared before the shuffle, so a passage in a third of all documents sends one row a batch.
 
-    Null, empty and short texts lose nothing. A null id counts as later than all others and as one
-    document; repeated rows with one id are one document and stay repeated. Other columns are not read.
+    Null, empty and short texts lose nothing. Rows without an id come after all others, in an order that their texts
+    fix. Repeated rows stay repeated and lose nothing to each other, and neither do different texts with one id. Other
+    columns are not read.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    text = F.col(text_col).cast("binary")
+    # A text without an id gets a number of its own from the top of the range, so that no two share their places.
+    order = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID) - F.pmod(F.xxhash64(text), F.lit(WITHOUT_ID)))
+    texts = docs.select(order.alias("id"), text.alias("text"), F.hash(text).alias("own"))
     anchors = texts.mapInArrow(_anchors(size), "anchor long, id long")
     repeated = anchors.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     marks = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("marks"))
     found = (
         texts.join(marks, "id", "left")
-        .select("id", "text", "marks")
-        .mapInArrow(_candidates(size), "a long, b long, id long, start int, known boolean")
+        .select("id", "text", "marks", "own")
+        .mapInArrow(_candidates(size), "a long, b long, id long, own int, start int, known boolean")
         .withColumn("least", F.min("id").over(Window.partitionBy("a", "b")))
     )
-    starts = found.where("known or id > least").groupBy("id").agg(F.collect_list("start").alias("starts"))
+    starts = found.where("known or id > least").groupBy("id", "own").agg(F.collect_list("start").alias("starts"))
     return (
-        texts.join(starts, "id", "left")
+        texts.join(starts, ["id", "own"], "left")
         .select("id", "text", "starts")
         .mapInArrow(_remove(size), "id long, n_words long, n_removed long, removed array<struct<first: long, end: long>>, kept_sha256 string")
-        .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "removed", "kept_sha256")
+        .select(F.when(F.col("id") <= NO_ID - WITHOUT_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed", "removed", "kept_sha256")
     )

@@ -97,6 +97,15 @@ def test_repeated_passages_equal_all_windows(odd_docs):
     assert repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_passages_of_rows_without_an_id_of_their_own(spark):
+    """Different texts share an id or have none; none of them loses words for another one's repeats."""
+    own, shared = [" ".join(f"{k}w{i}" for i in range(80)) for k in "abcde"], " ".join(f"s{i}" for i in range(60))
+    texts = [(1, shared), (5, own[0]), (5, f"{shared} {own[1]}"), (None, own[2]), (None, f"{shared} {own[3]}"), (None, f"{own[4]} z"), (None, own[4])]
+    got = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed) for r in got if r.n_words not in (80, 81)) == [("1", 60, 0), ("5", 140, 60), ("None", 140, 60)]
+    assert sorted(r.n_removed for r in got if r.n_words in (80, 81)) == [0, 0, 0, 80]
+
+
 def test_quality_counts_equal_plain_counts(odd_docs):
     want = []
     for doc, text in [(r.doc_id, r.text or "") for r in odd_docs.collect()]:
