@@ -155,7 +155,9 @@ def identify_languages(docs: DataFrame, field: LanguageField, id_col: str = "doc
         for batch in batches:
             part, size, start = [], 0, 0
             for i, text in enumerate(batch.column(1)):
-                part.append(text.as_py() or "")
+                found = text.as_py() or ""
+                # Signs such as ½ count as parts of words, but make no text on their own.
+                part.append(found if any(map(str.isalpha, found)) else "")
                 size += len(part[-1])
                 if size >= PART or i == batch.num_rows - 1:
                     found = list(zip(*_label(shared.value, part), strict=True))

@@ -22,6 +22,8 @@ def test_languages_of_held_out_texts_and_mixed_ones(spark, data_dir, odd_docs):
     odd = {r.doc_id: r for r in identify_languages(odd_docs, field).collect()}
     blank = {r.doc_id for r in odd_docs.collect() if not re.search(r"[^\W\d_]", r.text or "")}
     assert {i for i, r in odd.items() if r.lang_pred == "und"} == blank
+    signs = spark.createDataFrame([(1, "½ ²"), (2, "① ๑"), (3, "12 _ …")], "doc_id long, text string")
+    assert {r.lang_pred for r in identify_languages(signs, field).collect()} == {"und"}
     nothing = identify_languages(odd_docs, learn_languages(odd_docs.limit(0)))
     assert {(r.lang_pred, r.score) for r in nothing.collect()} == {("und", 0.0)}
 
