@@ -66,6 +66,31 @@ def test_short_lines_with_a_name(spark):
     assert kept_texts(spark, texts) == [texts[0], *[t.replace(photo.format(n) + "\n", "") for t, n in zip(texts[1:], names[1:], strict=True)]]
 
 
+def test_tables_and_common_sentences_stay(spark):
+    """Rows of numbers and short sentences that people write again and again. All texts are made up for the test."""
+    own = ["The ship left early.", "Nobody came to the door.", "Her letter arrived on Monday.", "Rain fell all night."]
+    numbers = ["3 8 1\n2021-01-05,14.3,17.9", "4 0 2\n2021-02-11,9.1,3.3", "7 7 7\n2022-12-01,1.5,2.0", "1 2 3\n2020-06-30,11.2,8.4"]
+    texts = [f"{a}\nI do not know.\n{n}\n| 12 | 9 kg |" for a, n in zip(own, numbers, strict=True)]
+    assert kept_texts(spark, texts) == texts
+
+
+def test_short_lines_need_more_texts_in_a_larger_corpus(spark):
+    """Five of 4,000 made-up texts hold a short line by chance; a long one is boilerplate."""
+    short, long = "I saw you there.", "Subscribe to our letter and never miss a story again"
+    texts = [f"opening {i} of {i % 7}\n{short if i < 5 else i}\n{long if i < 5 else i}" for i in range(4000)]
+    got = kept_texts(spark, texts)
+    assert [short in t for t in got[:5]] == [True] * 5 and [long in t for t in got[:5]] == [True, *[False] * 4]
+
+
+def test_near_copies_stay_whole_if_one_is_counted(spark):
+    story = "\n".join(f"Line number {w} of a story that somebody copied" for w in ("one", "two", "three"))
+    texts = [f"{story}\n{end}" for end in ("First ending.", "Second ending.", "Third ending.", "Fourth ending.")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one = docs.where("doc_id = 0")
+    assert [r.text for r in drop_recurring_lines(docs, among=one).orderBy("doc_id").collect()] == texts
+    assert drop_recurring_lines(docs).agg({"n_dropped_lines": "sum"}).first()[0] == 9
+
+
 def test_encoding_equals_library_and_spans_tile_the_text(spark, odd_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     source = {(r.doc_id, r.text or "") for r in odd_docs.collect()}
