@@ -28,13 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents without lines whose template recurs among them, and one of each group of near duplicates.
+    """Drops lines whose template recurs in different documents.
 
-    Near duplicates go first: their lines would count as recurring, and what is left of them is no copy any more. The
-    next stage finds those that only differed in boilerplate.
+    Only one document of each group of near duplicates is counted. So the lines that near duplicates share are no
+    boilerplate, and the next stage still sees these documents whole.
     """
-    different = written(without_near_duplicates(spark, docs, sf_dir), "different_documents")
-    return drop_recurring_lines(different).select(docs.columns)
+    return drop_recurring_lines(docs, among=without_near_duplicates(spark, docs, sf_dir)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
