@@ -84,7 +84,10 @@ def _anchors(size: int):
 
 
 def _candidates(size: int):
-    """Windows whose anchor repeats. Of equal windows in a batch only the first document's goes on to be counted."""
+    """Windows whose anchor repeats. Of equal windows in a batch only the first document's goes on to be counted.
+
+    A window's ``place`` is its first word, below a hash of its text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(size)
@@ -96,18 +99,17 @@ def _candidates(size: int):
                 words = windows.words(text.as_py())
                 starts = np.flatnonzero(np.isin(windows.anchors(words), marks.values.to_numpy(zero_copy_only=False)))
                 both = [r.hashes(words, size)[starts].view(np.int64) for r in (windows.first, windows.second)]
-                parts.append(np.stack([*both, np.full(len(starts), doc.as_py()), starts, np.full(len(starts), own.as_py())]))
-            a, b, ids, starts, texts = np.concatenate(parts, axis=1) if parts else np.empty((5, 0), np.int64)
+                parts.append(np.stack([*both, np.full(len(starts), doc.as_py()), own.as_py() << 32 | starts]))
+            a, b, ids, places = np.concatenate(parts, axis=1) if parts else np.empty((4, 0), np.int64)
             order = np.lexsort((ids, b, a))
-            a, b, ids, starts, texts = a[order], b[order], ids[order], starts[order], texts[order]
+            a, b, ids, places = a[order], b[order], ids[order], places[order]
             new = np.ones(len(a), bool)
             new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
             least = ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
             known = ids > least
             # Decided here; spread by document so that a common window fills no partition.
-            a, b = np.where(known, ids, a), np.where(known, -1 - starts, b)
-            columns = [a, b, ids, texts.astype(np.int32), starts.astype(np.int32), known]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "id", "own", "start", "known"])
+            a, b = np.where(known, ids, a), np.where(known, -1 - places, b)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, ids, places, known)], ["a", "b", "id", "place", "known"])
 
     return run
 
@@ -125,9 +127,11 @@ def _remove(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, places, own in zip(*batch.columns[1:], strict=True):
                 words = (text.as_py() or b"").split()
-                spans = merged(starts.values.to_numpy(zero_copy_only=False), size) if starts.is_valid else []
+                at = places.values.to_numpy(zero_copy_only=False) if places.is_valid else np.empty(0, np.int64)
+                # Another text may have the same id.
+                spans = merged(at[at >> 32 == own.as_py()] & 0xFFFFFFFF, size)
                 kept, at = [], 0
                 for first, end in spans:
                     kept += words[at:first]
@@ -171,13 +175,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = (
         texts.join(marks, "id", "left")
         .select("id", "text", "marks", "own")
-        .mapInArrow(_candidates(size), "a long, b long, id long, own int, start int, known boolean")
+        .mapInArrow(_candidates(size), "a long, b long, id long, place long, known boolean")
         .withColumn("least", F.min("id").over(Window.partitionBy("a", "b")))
     )
-    starts = found.where("known or id > least").groupBy("id", "own").agg(F.collect_list("start").alias("starts"))
+    places = found.where("known or id > least").groupBy("id").agg(F.collect_list("place").alias("places"))
     return (
-        texts.join(starts, ["id", "own"], "left")
-        .select("id", "text", "starts")
+        texts.join(places, "id", "left")
+        .select("id", "text", "places", "own")
         .mapInArrow(_remove(size), "id long, n_words long, n_removed long, removed array<struct<first: long, end: long>>, kept_sha256 string")
         .select(F.when(F.col("id") <= NO_ID - WITHOUT_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed", "removed", "kept_sha256")
     )
