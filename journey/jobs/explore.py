@@ -11,7 +11,7 @@ from journey.operators import explore
 from journey.operators.orders import executed, latest_orders, main_direct_sale, route_pair_class
 from journey.plans.training import TrainingRun, materialise
 from journey.session import run_dir
-from journey.sources.citylist import province_of_city, read_city_lookup, write_city_lookup
+from journey.sources.citylist import cities_containing, province_of_city, read_city_lookup, write_city_lookup
 from journey.sources.tables import Sources
 
 BROWSE_VARS = ("pv", "browsing_time", "browsing_days", "lowest_price_avg")
@@ -103,6 +103,16 @@ def city_name_province(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def city_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Known cities whose names contain a July customer's city as written, with the number of these customers."""
+    run = _run(spark, folder)
+    known = materialise(explore.province_cities(run.src.profile_features, run.src.city_keys), "known_cities")
+    own = run.profile.where(F.col("user_city").isNotNull()).groupBy(city_name(F.col("user_city")).alias("city"))
+    names = materialise(own.agg(F.count(F.lit(1)).alias("customers")), "customer_cities")
+    same = F.coalesce(F.col("city") == F.col("known_city"), F.lit(False)).alias("is_exact")
+    return names.join(cities_containing(names, known), "city", "left").select("city", "known_city", "province", "customers", same)
+
+
 def approx_route_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct member visitors and views per viewed route and day."""
     pv = Sources(spark, folder).page_views.select(

@@ -19,7 +19,7 @@ from journey.plans import prep, stats
 from journey.plans.customer_days import CustomerDayModel, customer_days
 from journey.plans.rolling import RollingBehaviour
 from journey.plans.scoring import ScoringRun
-from journey.plans.select import LogitSelector
+from journey.plans.select import LogitSelector, OnePassSelector
 from journey.plans.training import TrainingRun, materialise
 from journey.session import read_if_there, run_dir, shared_dir
 from journey.sources.tables import TABLES, Sources
@@ -144,6 +144,34 @@ def vif_prune(spark: SparkSession, folder: str) -> DataFrame:
     return stats.vif_prune(_model(spark, folder).standardised, prep.FEATURES)
 
 
+def selected_feature_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest trained only on features that stepwise selection and pruning of collinear ones leave, and what became of all 51.
+
+    Written beside the model: the correlations of all features and of the selected ones, the hold-out's AUC and
+    confusion matrix, and the scores of the scoring table by the same features.
+    """
+    path = run_dir(spark, "selected_features")
+    m = M.ModelRun(TrainingRun(Sources(spark, folder)), path, FOREST)
+    every = (*prep.dummy_names(), *prep.NUMERIC_35)
+    frame = materialise(prep.encoded(m.rows, m.stats, every, ("order_id", "y")).na.fill(0.0), "all_features")
+    _, selected = OnePassSelector(frame, every).both()
+    materialise(stats.correlation(frame, every), "correlation_of_all_features")
+    materialise(stats.correlation(frame, selected), "correlation_of_selected_features")
+    pruned = materialise(stats.vif_prune(frame, selected), "pruned_features")
+    m.features = tuple(r.feature for r in pruned.where("dropped_step is null").collect())
+    shares = spark.createDataFrame([], "feature string, importance double")
+    if m.features:
+        holdout = m.holdout_predictions()
+        materialise(M.auc_score(holdout), "holdout_auc")
+        materialise(M.confusion(holdout), "holdout_confusion")
+        materialise(M.score_rows(spark, ScoringRun(m.run.src).model_inputs(), path), "scores_by_selected_features")
+        shares = M.importances(spark, path).select("feature", "importance")
+    names = spark.createDataFrame([(c,) for c in every], "feature string")
+    return names.join(pruned, "feature", "left").join(shares, "feature", "left").select(
+        "feature", F.col("vif").isNotNull().alias("selected"), F.col("dropped_step").alias("vif_step"), "vif", "importance"
+    )
+
+
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Reproducible 80/20 split of the model rows by a seeded hash of the order id."""
     return M.holdout_split(_model(spark, folder).rows, "order_id", 42)

@@ -82,3 +82,18 @@ def province_of_city(cities: DataFrame, lookup: DataFrame, city_col: str = "city
     """
     names = lookup.groupBy(F.col("city").alias("_city")).agg(F.min("province").alias("province"))
     return cities.withColumn("_city", F.col(city_col)).join(names, "_city", how).drop("_city")
+
+
+def cities_containing(names: DataFrame, lookup: DataFrame, group: int = 3) -> DataFrame:
+    """``city, known_city, province``: each name with every listed city whose name contains it, characters in a row.
+
+    A city that contains a name holds the name's first ``group`` characters, or all of a shorter one. So the lookup is
+    indexed by its letter groups, and a name is compared only with cities that share one. Characters are compared as
+    they are. An empty name is part of no city.
+    """
+    places = lambda n: F.transform(F.sequence(F.lit(1), F.length("known_city")), lambda i: F.substring(F.col("known_city"), i, F.lit(n)))
+    groups = F.array_distinct(F.flatten(F.array(*[places(n) for n in range(1, group + 1)])))
+    known = lookup.select(F.col("city").alias("known_city"), "province").distinct().where("known_city != ''")
+    index = known.withColumn("letters", F.explode(groups))
+    asked = names.select("city").distinct().where("city != ''").withColumn("letters", F.substring("city", 1, group))
+    return asked.join(index, "letters").where(F.contains("known_city", "city")).select("city", "known_city", "province")

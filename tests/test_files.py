@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import types as T
 
-from journey.sources.citylist import province_of_city, read_city_lookup, write_city_lookup
+from journey.sources.citylist import cities_containing, province_of_city, read_city_lookup, write_city_lookup
 from journey.sources.exports import read_tsv_export, write_tsv_export
 
 def key(row):
@@ -45,6 +45,15 @@ def test_tsv_export_round_trip_is_exact(spark, scratch):
     assert got == sorted(rows, key=key)
 
 
+def test_cities_that_contain_a_name(spark):
+    # Made-up names: parts at the start, in the middle and at the end, odd characters, upper case.
+    cities = ["Neustadt am See", "Neustadt", "Alt-Neustadt", "neustadt", "a", "", "ab%", "呼和浩特", "ß🙂x"]
+    names = ["Neustadt", "stadt", "See", "a", "", "b%", "和浩", "🙂", "Ort", " See", "Neustadt am See!"]
+    known = spark.createDataFrame([(c, p) for c in cities for p in ("one", "two")] * 2, "city string, province string")
+    got = cities_containing(spark.createDataFrame([(n,) for n in names * 2], "city string"), known).collect()
+    assert sorted(map(tuple, got)) == sorted((n, c, p) for n in names if n for c in cities if n in c for p in ("one", "two"))
+
+
 def test_city_lookup_file_round_trip(spark, scratch):
     # Made-up lookup for the test, including a province with one city and cities ending in 市.
     rows = [("江苏省", "南京", 0), ("江苏省", "无锡", 1), ("江苏省", "苏州", 2), ("北京市", "北京", 0), ("浙江省", "杭州市", 0)]
