@@ -39,6 +39,14 @@ def member_id(c: Column) -> Column:
     return F.when(c.between(C.MIN_CUSTOMER_ID, C.MAX_CUSTOMER_ID), c)
 
 
+def key_or_spread(key: Column, *others: str) -> Column:
+    """A positive key, or a negative number drawn from other columns where it is null.
+
+    In a join, rows without a key match nothing either way. With keys of their own, they are spread over all tasks.
+    """
+    return F.coalesce(key, -1 - F.pmod(F.xxhash64(*others), F.lit(2**62)))
+
+
 def phone_key(c: Column) -> Column:
     """Call-centre number as matched against profile phones: its last 11 characters when longer."""
     return F.when(F.length(c) > 11, F.substring(c, -11, 11)).otherwise(c)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journey import config as C
-from journey.functions.columns import contains_any, count_if, flag, phone_key, ratio4
+from journey.functions.columns import contains_any, count_if, flag, key_or_spread, phone_key, ratio4
 from journey.operators.orders import qualifying, route_pair_class, snapshot, window_days
 
 DAILY_COLS = ("comm_duration", "comm_num", "active_comm_num", "vac_mention_num", "single_mention_num")
@@ -60,7 +60,7 @@ def call_daily(
         F.to_date("status_start_time").alias(day_col),
         "status_time",
         "calldir",
-        "order_id",
+        key_or_spread(F.col("order_id"), "cust_tel_no", "status_start_time").alias("order_id"),
         *by,
     )
     cls = F.col("producttype_class_name")

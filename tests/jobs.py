@@ -1,8 +1,8 @@
 """Registered jobs by name, gathered from the job modules."""
 
-from journey.jobs import attribution, explore, feeds, model, scoring, training
+from journey.jobs import attribution, customers, explore, feeds, model, scoring, training
 
-MODULES = (training, explore, attribution, scoring, feeds, model)
+MODULES = (training, explore, attribution, customers, scoring, feeds, model)
 
 
 def job(name: str):
