@@ -17,7 +17,7 @@ from journey.llm.chains import marginals, surprise
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Weights of letter groups and of whole words are kept in tables of this size each.
 BUCKETS = 2**16
-#: A chain is up to so many consecutive words of one line.
+#: A line is a chain of words, computed in parts of so many.
 CHAIN = 256
 #: Texts are read in parts of about so many characters, which bounds a task's memory.
 PART = 1_000_000
@@ -30,29 +30,33 @@ class Words:
     groups: np.ndarray  # of each byte, the bucket of the three bytes from there on; 0 if they span two words
     starts: np.ndarray  # first byte of each word
     lexicon: np.ndarray  # bucket of each whole word
-    chains: np.ndarray  # number of words of each chain
+    chains: np.ndarray  # number of words of each chain or part of one
+    follows: np.ndarray  # whether a part continues the one before
 
 
 def read_words(texts: list[str]) -> tuple[Words, np.ndarray]:
     """The words of some texts, and how many each text has. Upper case counts as lower case."""
-    words, chains, counts = [], [], []
+    words, chains, follows, counts = [], [], [], []
     for text in texts:
         before = len(words)
         for line in text.lower().split("\n"):
             found = LETTERS.findall(line)
             words += found
-            chains += [CHAIN] * (len(found) // CHAIN) + [len(found) % CHAIN] * (len(found) % CHAIN > 0)
+            parts = [min(CHAIN, len(found) - i) for i in range(0, len(found), CHAIN)]
+            chains += parts
+            follows += [i > 0 for i in range(len(parts))]
         counts.append(len(words) - before)
     raw = np.frombuffer(f" {' '.join(words)}  ".encode(), np.uint8).astype(np.uint64)
     starts = np.flatnonzero(raw[:-2] == 32)[: len(words)]
     groups = (raw[:-2] << np.uint64(16) | raw[1:-1] << np.uint64(8) | raw[2:]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)
     groups = np.where(raw[1:-1] == 32, 0, np.maximum(groups, 1)).astype(np.int32)
+    parts = np.array(chains, np.int64), np.array(follows, bool)
     if not words:
-        return Words(groups[:0], starts, starts, np.array(chains, np.int64)), np.array(counts)
+        return Words(groups[:0], starts, starts, *parts), np.array(counts)
     places = (np.arange(len(raw) - 2) - np.repeat(starts, np.diff(np.append(starts, len(raw) - 2)))).astype(np.uint64)
     mixed = (raw[:-2] + places * np.uint64(257)) * np.uint64(0xC2B2AE3D27D4EB4F)
     lexicon = np.add.reduceat((mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15), starts) >> np.uint64(48)
-    return Words(groups, starts, lexicon.astype(np.int32), np.array(chains, np.int64)), np.array(counts)
+    return Words(groups, starts, lexicon.astype(np.int32), *parts), np.array(counts)
 
 
 class LanguageField:
@@ -77,7 +81,7 @@ class LanguageField:
         """Probability of each language for each word."""
         if not len(words.starts):
             return np.empty((0, len(self.names)), np.float32)
-        return marginals(self.evidence(words), words.chains, np.exp(self.steps))
+        return marginals(self.evidence(words), words.chains, np.exp(self.steps), words.follows)
 
     def learn(self, texts: list[str], labels: list[int], rounds: int = 6, seed: int = 7) -> None:
         """Raise the likelihood of the labels by its gradient.
