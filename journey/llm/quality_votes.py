@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TERMS = 4096
-REPEATS = 48
+#: Hashed terms: groups of three bytes, the same groups by kind of character, and pairs of neighbouring words.
+GROUPS, PAIRS = 2048, 1024
+TERMS = 2 * GROUPS + PAIRS
 #: Documents that are compared with all labelled vectors at a time.
 BLOCK = 256
 
 
 def term_counts(texts: list[bytes]) -> np.ndarray:
-    """Dampened counts of hashed terms, one row for each text.
+    """Dampened counts of hashed terms, one row for each text. Each of the three kinds of terms weighs the same.
 
-    A term is a group of three bytes with digits and letters of any language alike except for case, so it shows
-    symbols, shouting, tables and links; the other half of the terms are exact groups. The last terms all count
-    words that follow themselves, so that they weigh as much as a few dozen others.
+    Half of the groups are exact. The other half take digits and letters of any language alike except for case, so they
+    show symbols, shouting, tables and links. A pair of words is hashed by the difference of their hashes, so
+    all words that follow themselves are one term.
     """
     counts = np.zeros((len(texts), TERMS), np.float32)
     for row, text in zip(counts, texts, strict=True):
@@ -30,11 +30,23 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
         for k, x in enumerate((raw, _KINDS[raw])):
             x = x.astype(np.uint32)
             groups = ((x[:-2] << 16 | x[1:-1] << 8 | x[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(21)
-            found = np.bincount(groups, minlength=TERMS // 2)
-            row[k * (TERMS // 2) : (k + 1) * (TERMS // 2)] = np.log1p(found * (1000 / len(x)))
-        words = text.split()
-        row[-REPEATS:] = np.log1p(1000 * sum(map(eq, words, words[1:])) / (len(words) + 50))
-    return counts
+            row[k * GROUPS : (k + 1) * GROUPS] = np.bincount(groups, minlength=GROUPS) * (1000 / len(x))
+        pairs = _word_pairs(raw)
+        row[2 * GROUPS :] = np.bincount(pairs, minlength=PAIRS) * (1000 / (len(pairs) + 50))
+    np.log1p(counts, out=counts)
+    return np.concatenate([_unit(kind) for kind in np.split(counts, (GROUPS, 2 * GROUPS), axis=1)], 1)
+
+
+def _word_pairs(raw: np.ndarray) -> np.ndarray:
+    """The term of each pair of neighbouring words; 0 if they are equal."""
+    inside = raw > 32
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if len(starts) < 2:
+        return starts[:0]
+    places = np.arange(len(raw)) - np.repeat(np.append(0, starts), np.diff(np.append(np.append(0, starts), len(raw))))
+    mixed = np.where(inside, (raw + places * 257 + 1).astype(np.uint32) * np.uint32(0x85EBCA6B), 0).astype(np.uint32)
+    words = np.add.reduceat((mixed ^ mixed >> np.uint32(15)) * np.uint32(0x9E3779B1), starts, dtype=np.uint32)
+    return (words[1:] - words[:-1]) * np.uint32(0xC2B2AE35) >> np.uint32(22)
 
 
 _KINDS = np.arange(256, dtype=np.uint8)
