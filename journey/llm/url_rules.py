@@ -23,9 +23,12 @@ def path_of(url: Column) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
-    """The longest rule that fits, or null. A rule fits its host and all subdomains, and paths that begin with its own."""
+    """The longest rule that fits, or null. A rule fits its host and all subdomains, and paths that begin with its own.
+
+    Of two equally long rules, the one that is last in alphabetical order wins.
+    """
     found = F.lit(None).cast("string")
-    for rule in sorted(rules, key=len):
+    for rule in sorted(rules, key=lambda r: (len(r), r)):
         name, slash, rest = rule.partition("/")
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(slash + rest)
         found = F.when(fits, F.lit(rule)).otherwise(found)
@@ -59,6 +62,18 @@ def _declared(html: Column) -> Column:
     return F.concat(*[F.coalesce(x, F.array().cast("array<string>")) for x in (canonical, refresh)])
 
 
+def _resolved(target: Column, url: Column) -> Column:
+    """A target's full address; a relative one starts at the page's scheme, host or folder. Null if it isn't a web address."""
+    origin = F.regexp_extract(url, r"^([^:/?#]*://[^/?#]*)", 1)
+    folder = F.concat(origin, F.coalesce(F.nullif(F.regexp_extract(path_of(url), r"^(.*/)", 1), F.lit("")), F.lit("/")))
+    relative = (
+        F.when(target.startswith("//"), F.concat(F.regexp_extract(url, r"^([^:/?#]*:)", 1), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(~target.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|[?#]|$)"), F.concat(folder, target))
+    )
+    return F.when(target.rlike(r"^[^/?#]*://"), target).when(origin != "", relative)
+
+
 def judge_urls(
     pages: DataFrame, rules: dict[str, str], redirects: DataFrame | None = None, id_col: str = "page_id", url_col: str = "url", html_col: str | None = "html"
 ) -> DataFrame:
@@ -76,7 +91,7 @@ def judge_urls(
     url = F.col("url")
     targets = _declared(F.col(html_col)) if html_col else F.array().cast("array<string>")
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), targets.alias("targets"))
-    moves = own.select("url", F.explode("targets").alias("to_url"))
+    moves = own.select("url", F.explode("targets").alias("to_url")).select("url", _resolved(F.col("to_url"), url).alias("to_url"))
     if redirects is not None:
         moves = moves.unionByName(redirects.select(F.col("from_url").alias("url"), "to_url"))
     moves = written(moves.where("to_url like '%://%'"), "redirects")

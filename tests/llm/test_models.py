@@ -69,3 +69,16 @@ def test_url_verdicts(spark, data_dir):
     real = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     wanted = {(r.page_id, *plain_rule(r.url)) for r in real.select("page_id", "url").collect()}
     assert {(r.page_id, r.host, r.path, r.rule) for r in judge_urls(real, URL_RULES).collect()} == wanted
+
+
+def test_relative_canonical_links_and_equally_long_rules(spark):
+    link = lambda to: f'<link rel="canonical" href="{to}">'
+    rows = [
+        ("http://a.net/x/1", link("/de/5")), ("http://a.net/x/2?q=/", link("../3")), ("http://a.net/de/3", link("")), ("http://b.net", link("//a.net/de/9")),
+        ("http://a.net/d/e", link("f")), ("http://a.net/g", link("d/f")), ("http://c.net/y", link("mailto:a")), (None, link("/de/5")),
+    ]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: (r.verdict, r.reason) for r in judge_urls(pages, {"net/de/": "block", "a.net/d/e": "block"}).collect()}
+    assert found == {i: ("block", "alias") if i in (0, 3, 5) else ("block", "rule") if i in (2, 4) else ("allow", "none") for i in range(8)}
+    ties = spark.createDataFrame([(1, "http://a.org/abc", None)], "page_id long, url string, html string")
+    assert judge_urls(ties, {"org/ab": "allow", "a.org/": "block"}).first().rule == "org/ab"
