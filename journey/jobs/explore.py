@@ -69,7 +69,8 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def binned_scatter(spark: SparkSession, folder: str) -> DataFrame:
     """Two-dimensional binned counts for pairs of browsing metrics."""
-    return explore.binned_scatter(_run(spark, folder).browse, SCATTER_PAIRS)
+    # Ranges and counts both read the metrics, so they are written once.
+    return explore.binned_scatter(materialise(_run(spark, folder).browse.select(*BROWSE_VARS), "browse_vars"), SCATTER_PAIRS)
 
 
 def region_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The file holds ``var <name> = { province: { city: {...}, ... }, ... }``. A municipality is stored one
 level deeper (its only key is its own name, and its cities sit below that key); both shapes are
-handled. The file is read whole by one task, as it is a single small published document; the
-exploding into rows is ordinary Spark work.
+handled. A single document is read whole by one task. A long list can be published as one such object a line, which
+are parsed in parallel.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ NESTED = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 INNER = T.MapType(T.StringType(), T.StringType())
 
 
-def parse_city_script(spark: SparkSession, path: str) -> DataFrame:
-    """(province, city) rows of the published list, in file order within a province."""
-    text = spark.read.text(path, wholetext=True)
+def parse_city_script(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """(province, city) rows of the published list, in file order within a province; ``by_line``: one object a line."""
+    text = spark.read.text(path, wholetext=not by_line)
     body = F.regexp_extract(F.col("value"), r"(?s)^[^{]*(\{.*\})[^}]*$", 1)
     provinces = text.select(F.explode(F.from_json(body, NESTED)).alias("province", "cities"))
     deeper = (F.size(F.col("cities")) == 1) & F.col("cities")[F.col("province")].isNotNull()
