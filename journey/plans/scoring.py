@@ -15,7 +15,7 @@ from journey import config as C
 from journey.operators import browsing, cohort, communication, profile
 from journey.plans.prep import NUMERIC_35
 from journey.plans.training import decision_days, materialise
-from journey.sources.tables import Sources
+from journey.sources.tables import Sources, joined_by_key
 
 SCORING_MART_COLS = (
     "cust_id", "cust_level", "cust_type", "sex", "age_group", "access_channel_cnt", "executed_orders_count",
@@ -42,7 +42,7 @@ class ScoringRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(cohort.active_cohort(self.src, self.cfg.active_date), "active_cohort")
+        return joined_by_key(self._keep(cohort.active_cohort(self.src, self.cfg.active_date), "active_cohort"))
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -61,7 +61,7 @@ class ScoringRun:
         found = communication.contact_days(
             self.src,
             self.cohort,
-            self.profile.select("cust_id", "tel_num"),
+            joined_by_key(self.profile.select("cust_id", "tel_num")),
             dt_from,
             dt_to,
             self.cfg.order_snapshot,
@@ -93,7 +93,7 @@ class ScoringRun:
         prof = self.profile.where(
             (F.col("is_inside_staff") == 0) & (F.col("is_distribution") == 0) & (F.col("is_scalper") == 0)
         )
-        hist = self.history()
+        hist = joined_by_key(self.history())
         joined = prof.join(hist, "cust_id", "left").join(self.behaviour(), "cust_id", "left")
         out = []
         for c in MODEL_COLS:
