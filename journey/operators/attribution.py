@@ -15,6 +15,7 @@ from journey import config as C
 from journey.functions.columns import count_if, phone_key, visitor_id
 from journey.operators.cohort import CHANNELS
 from journey.operators.orders import executed, latest_orders, main_direct_sale, window_days
+from journey.sources.tables import joined_by_key
 
 CONTACT_CHANNELS = CHANNELS[1:]
 
@@ -88,18 +89,15 @@ def route_view_funnel(views: DataFrame, tour_orders: DataFrame, cust_attrs: Data
     """
     days = views.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("route_id"), "cust_id", "operate_date").distinct()
     days = days.join(cust_attrs.select("cust_id"), "cust_id", "left_semi")
-    orders = (
-        latest_orders(tour_orders)
-        .where(main_direct_sale())
-        .groupBy("route_id", "cust_id", F.to_date("create_time").alias("order_date"))
-        .agg(F.max(executed().cast("int")).alias("bought"))
-    )
-    followed = window_days(orders, "order_date", -lookback, 0, out="operate_date")
-    followed = followed.groupBy("route_id", "cust_id", "operate_date").agg(F.max("bought").alias("bought"))
+    # A customer orders one product on few days: their list stays short, and no order is copied for each day before it.
+    order = F.struct(F.to_date("create_time").alias("day"), executed().cast("int").alias("bought"))
+    orders = latest_orders(tour_orders).where(main_direct_sale()).groupBy("route_id", "cust_id").agg(F.collect_set(order).alias("orders"))
+    viewed = F.col("operate_date")
+    followed = F.filter("orders", lambda o: viewed.between(F.date_sub(o["day"], lookback), o["day"]))
     customers = (
-        days.join(followed, ["route_id", "cust_id", "operate_date"], "left")
+        days.join(joined_by_key(orders), ["route_id", "cust_id"], "left")
         .groupBy("route_id", "cust_id")
-        .agg(F.max("bought").alias("bought"))
+        .agg(F.max(F.array_max(followed["bought"])).alias("bought"))
     )
     counts = customers.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("viewers"), F.count("bought").alias("orderers"), count_if(F.col("bought") == 1).alias("buyers")

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from journey.operators.attribution import route_view_funnel
+from journey.operators.browsing import distinct_views
 from journey.plans.training import TrainingRun
 from journey.sources.tables import Sources
 
@@ -33,3 +35,20 @@ def test_orders_meet_records_by_key(spark, scratch, step, column, counts):
     # Only products, which don't grow with the customers, may be copied.
     copied = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert "SortMergeJoin" in plan and all("[product_id" in line for line in copied), copied
+
+
+def test_views_stay_dealt_out_to_all_tasks(spark):
+    views = spark.createDataFrame([(str(1 + i % 50), DAY, i % 50, 5, "t", "app", "20230720") for i in range(100)], ROWS["page_views"][0])
+    found = distinct_views(views)
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_an_order_follows_views_of_the_days_before_it_only(spark):
+    day = lambda d: dt.date(2023, 7, d)
+    viewed = [(1, 7, day(1)), (2, 7, day(1)), (3, 7, day(20)), (4, 7, day(1)), (4, 7, day(16))]
+    views = spark.createDataFrame(viewed, "cust_id long, product_id long, operate_date date")
+    placed = lambda i, cust, d, signed: (i, cust, 7, "A", dt.datetime(2023, 7, d, 9), None, 0, signed, 0, 1, 0, 0, 1, 0, None, "20230731")
+    orders = [placed(1, 1, 16, 1), placed(2, 2, 17, 1), placed(3, 3, 19, 1), placed(4, 4, 16, 0), placed(5, 4, 30, 0)]
+    found = route_view_funnel(views, spark.createDataFrame(orders, ROWS["tour_orders"][0]), spark.createDataFrame([(c,) for c in range(1, 5)], "cust_id long"))
+    assert [tuple(r)[:4] for r in found.collect()] == [(7, 4, 2, 1)]
