@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from journey.functions.columns import code_lookup, count_if
 from journey.operators.browsing import coupon_days, distinct_views
 from journey.operators.orders import executed, latest_orders, main_direct_sale
+from journey.sources.tables import joined_by_key
 
 MEASURES = ("views", "view_days", "products", "coupon_days", "orders", "buys")
 
@@ -25,7 +26,7 @@ def customer_counts(src) -> DataFrame:
     coupons = coupon_days(src.coupon_claims).groupBy("cust_id").agg(F.count(F.lit(1)).alias("coupon_days"))
     orders = latest_orders(src.tour_orders).where(main_direct_sale()).groupBy("cust_id")
     orders = orders.agg(F.count(F.lit(1)).alias("orders"), count_if(executed()).alias("buys"))
-    found = private.join(views, "cust_id").join(coupons, "cust_id", "left").join(orders, "cust_id", "left")
+    found = private.join(views, "cust_id").join(coupons, "cust_id", "left").join(joined_by_key(orders), "cust_id", "left")
     return found.select("cust_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in MEASURES])
 
 
