@@ -73,3 +73,15 @@ def test_customer_day_model_reports_every_test_day(spark, data_dir, monkeypatch)
     for r in found.values():
         mixed = 0 < r.buyers < r.customers
         assert all((0 <= a <= 1) if mixed else a is None for a in (r.auc_customer_days, r.auc_orders))
+
+
+def test_records_are_summed_up_where_they_were_joined(spark, data_dir, scratch):
+    src, behaviour = Sources(spark, f"{data_dir}/sf0.001"), RollingBehaviour(spark, scratch)
+    behaviour.take_in(src, LAST - dt.timedelta(days=17), LAST - dt.timedelta(days=1), *ORDERS)
+    days = LAST - dt.timedelta(days=2), LAST
+    cohort = behaviour.cohort(*days)
+    for found in (behaviour.browsing(src, cohort, *days), behaviour.contacts(cohort, *days)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        exploded = plan[: plan.index("Generate explode")]
+        # No row is copied for a distinct count, and only finished metrics are shuffled on their way to the cohort.
+        assert "Expand" not in plan and exploded.count("Exchange hashpartitioning(run_date") <= 2, plan
