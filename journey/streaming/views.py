@@ -22,10 +22,10 @@ from journey.sources.ingest import PAGE_VIEW_SCHEMA
 RAW_COLS = [f.name for f in PAGE_VIEW_SCHEMA.fields]
 
 
-def view_rows(views: DataFrame) -> DataFrame:
-    """Distinct views of members, all raw columns kept so that repeats in other batches can be told."""
+def member_views(views: DataFrame) -> DataFrame:
+    """Views of members with their customer and day, all raw columns kept so that repeats in other batches can be told."""
     named = views.withColumn("cust_id", visitor_id(F.col("vt_mapuid"))).withColumn("view_date", F.to_date("operate_time"))
-    return named.where(F.col("cust_id").isNotNull() & F.col("view_date").isNotNull()).distinct()
+    return named.where(F.col("cust_id").isNotNull() & F.col("view_date").isNotNull())
 
 
 def daily_totals(views: DataFrame) -> DataFrame:
@@ -43,10 +43,10 @@ def _apply_batch(spark: SparkSession, out_dir: str):
     kept = StructType([*PAGE_VIEW_SCHEMA.fields, *StructType.fromDDL("cust_id bigint, view_date date, batch_id bigint").fields])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = view_rows(batch)
+        rows = member_views(batch)
         days = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
         if days:
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            rows.distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("view_date", "batch_id").parquet(views_path)
             touched = spark.read.schema(kept).parquet(views_path).where(F.col("view_date").isin(*days))
