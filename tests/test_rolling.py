@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from journey.config import ForestConfig, ScoringConfig
 from journey.jobs import model, scoring
 from journey.plans.customer_days import customer_days
-from journey.plans.rolling import RollingBehaviour, days_between
+from journey.plans.rolling import RECORDS, RollingBehaviour, days_between
 from journey.plans.scoring import ScoringRun
 from journey.sources.tables import Sources
 
@@ -75,13 +75,15 @@ def test_customer_day_model_reports_every_test_day(spark, data_dir, monkeypatch)
         assert all((0 <= a <= 1) if mixed else a is None for a in (r.auc_customer_days, r.auc_orders))
 
 
-def test_records_are_summed_up_where_they_were_joined(spark, data_dir, scratch):
-    src, behaviour = Sources(spark, f"{data_dir}/sf0.001"), RollingBehaviour(spark, scratch)
-    behaviour.take_in(src, LAST - dt.timedelta(days=17), LAST - dt.timedelta(days=1), *ORDERS)
-    days = LAST - dt.timedelta(days=2), LAST
-    cohort = behaviour.cohort(*days)
-    for found in (behaviour.browsing(src, cohort, *days), behaviour.contacts(cohort, *days)):
-        plan = found._jdf.queryExecution().executedPlan().toString()
-        exploded = plan[: plan.index("Generate explode")]
-        # No row is copied for a distinct count, and only finished metrics are shuffled on their way to the cohort.
-        assert "Expand" not in plan and exploded.count("Exchange hashpartitioning(run_date") <= 2, plan
+def test_records_are_summed_up_where_they_were_joined(spark, scratch):
+    behaviour, day = RollingBehaviour(spark, scratch), lambda d: dt.date(2023, 7, d)
+    contacts = [(1, day(1), 1, 60, 2, 1, 0, 0, "20230701"), (1, day(1), 3, None, 3, 1, 1, 0, "20230701"), (1, day(4), 1, 30, 1, 0, 0, 1, "20230704")]
+    behaviour._replace("contacts", spark.createDataFrame(contacts, f"{RECORDS['contacts']}, dt string"), "dt", ["20230701", "20230704"])
+    cohort = spark.createDataFrame([(day(2), 1), (day(5), 1), (day(5), 2)], "run_date date, cust_id long")
+    found = behaviour.contacts(cohort, day(2), day(5))
+    assert rows(found.select("run_date", "cust_id", "comm_days", "comm_freq", "channels_cnt", "chats_freq")) == [
+        (day(2), 1, 1, 2, 2, 3), (day(5), 1, 2, 3, 2, 3), (day(5), 2, 0, 0, 0, 0)
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # No row is copied for a distinct count, and only finished metrics are shuffled, to meet the cohort.
+    assert "Expand" not in plan and plan[: plan.index("Generate explode")].count("Exchange hashpartitioning(run_date") <= 2, plan
